@@ -276,20 +276,25 @@ def equal_width_histogram(values: DataFrame, group: str, v: str, bins: int) -> D
 
 def measure_correlation(spark: SparkSession, base: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Pearson r of every ordered pair of the nine measures on pairwise
-    complete rows, in a single aggregate pass."""
+    complete rows.
+
+    Each row is expanded into its 81 (x, y) value pairs inside the scan
+    stage; partial aggregation folds them to 81 groups per task before any
+    shuffle, so the expansion never crosses the network.
+    """
     rows = grain_rows(spark, base, grain)
-    aggs = []
-    for i, x in enumerate(MEASURES):
-        for j, y in enumerate(MEASURES):
-            both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
-            aggs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                 F.count_if(both).alias("n"),
-                                 F.try_divide(F.covar_samp(xs, ys),
-                                              F.stddev_samp(xs) * F.stddev_samp(ys)).alias("r")))
-    one = rows.agg(F.array(*aggs).alias("pairs"))
-    return one.select(F.explode("pairs").alias("p")).select(
-        "p.x", "p.y", F.col("p.n").cast("long").alias("n"), "p.r")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).alias("vx"),
+                 F.col(y).alias("vy"))
+        for x in MEASURES for y in MEASURES])).alias("p")
+    long = rows.select(pairs).select("p.*").filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
+    r = F.try_divide(F.covar_samp("vx", "vy"), F.stddev_samp("vx") * F.stddev_samp("vy"))
+    found = long.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), r.alias("r"))
+    names = F.explode(F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"))
+                                for x in MEASURES for y in MEASURES])).alias("k")
+    every = rows.sparkSession.range(1).select(names).select("k.*")
+    return (every.join(found, ["x", "y"], "left")
+            .select("x", "y", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
 
 
 def future_frame(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
