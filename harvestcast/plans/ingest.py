@@ -35,18 +35,16 @@ def market_lookup(market_sites: DataFrame) -> DataFrame:
                              .agg(F.min("market_id").alias("_market_id")))
 
 
-def tag_survey_quotes(quotes: DataFrame, county_points: DataFrame,
-                      market_sites: DataFrame) -> DataFrame:
-    """Distinct raw quotes with their clean columns, ``copies`` and ``reason``.
+def validate_survey_rows(rows: DataFrame, county_points: DataFrame,
+                         market_sites: DataFrame) -> DataFrame:
+    """Raw quotes with their clean columns and a ``reason`` (null for a good row).
 
-    ``reason`` is null for a good row.  Exact repeats collapse to one row;
-    ``copies`` counts how many extra copies there were.
+    Works on batch and streaming frames alike: the lookups are small
+    dimension tables joined by broadcast.
     """
-    cols = SCHEMAS["price_quotes"].fieldNames()
-    distinct = quotes.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("copies"))
     div = unit_divisor("unit")
     price = parse_number("wholesale") / div
-    tagged = (distinct
+    tagged = (rows
               .join(county_lookup(county_points), match_key("county") == F.col("_county_key"), "left")
               .join(market_lookup(market_sites), match_key("market") == F.col("_market_key"), "left")
               .withColumns({"_price": price, "_retail": parse_number("retail") / div}))
@@ -60,18 +58,31 @@ def tag_survey_quotes(quotes: DataFrame, county_points: DataFrame,
     return tagged.withColumn("reason", reason)
 
 
-def _clean_survey(tagged: DataFrame) -> DataFrame:
+def tag_survey_quotes(quotes: DataFrame, county_points: DataFrame,
+                      market_sites: DataFrame) -> DataFrame:
+    """Distinct raw quotes with their clean columns, ``copies`` and ``reason``.
+
+    Exact repeats collapse to one row; ``copies`` counts the extra copies.
+    """
+    cols = SCHEMAS["price_quotes"].fieldNames()
+    distinct = quotes.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("copies"))
+    return validate_survey_rows(distinct, county_points, market_sites)
+
+
+def clean_columns(tagged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The good rows of a tagged frame, in the clean observation layout
+    (plus any ``extra`` columns carried along)."""
     return (tagged.filter(F.col("reason").isNull())
             .select("commodity", "classification", F.col("_county").alias("county"),
                     F.col("_market_id").alias("market_id"), "obs_date",
                     week_start("obs_date").alias("week"), F.col("_price").alias("price_kg"),
-                    F.col("_retail").alias("retail_kg"), "supply_volume", "fetched_at"))
+                    F.col("_retail").alias("retail_kg"), "supply_volume", "fetched_at", *extra))
 
 
 def clean_survey_quotes(quotes: DataFrame, county_points: DataFrame,
                         market_sites: DataFrame) -> DataFrame:
     """Validated, de-duplicated survey quotes priced per kilogram."""
-    return _clean_survey(tag_survey_quotes(quotes, county_points, market_sites))
+    return clean_columns(tag_survey_quotes(quotes, county_points, market_sites))
 
 
 def survey_quote_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +99,7 @@ def run_survey_ingest(spark: SparkSession, base: str, out_dir: str) -> dict:
                                read_table(spark, base, "market_sites"))
     tagged = tagged.persist(StorageLevel.DISK_ONLY)
     try:
-        _clean_survey(tagged).write.mode("overwrite").partitionBy("week").parquet(
+        clean_columns(tagged).write.mode("overwrite").partitionBy("week").parquet(
             f"{out_dir}/observations")
         cols = SCHEMAS["price_quotes"].fieldNames()
         (tagged.filter(F.col("reason").isNotNull()).select(*cols, "copies", "reason")
