@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from harvestcast.functions.calendar import (calendar_columns, iso_week_monday, iso_weeks_in_year,
                                             week_label, week_start)
 from harvestcast.functions.text import parse_number
-from harvestcast.plans.ingest import survey_quote_ingest
+from harvestcast.operators.joins import checked_broadcast
+from harvestcast.plans.ingest import survey_quote_ingest, tag_survey_quotes, tag_trade_quotes
 from harvestcast.plans.panel import CLEAN
 from harvestcast.sources.tables import SCHEMAS, read_table, utc_date
 
@@ -253,3 +254,39 @@ SELECT year_week, year, week, valid, monday,
     AS matches_date_share
 FROM m GROUP BY ALL
 """
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined rows per source, reason and week (repeats counted once)."""
+    survey = tag_survey_quotes(read_table(spark, base, "price_quotes"),
+                               read_table(spark, base, "county_points"),
+                               read_table(spark, base, "market_sites"))
+    trade = tag_trade_quotes(read_table(spark, base, "trade_quotes"))
+    parts = [survey.select(F.lit("survey").alias("source"), "reason",
+                           week_start("obs_date").alias("week")),
+             trade.select(F.lit("trade").alias("source"), "reason", "week")]
+    rows = parts[0].unionByName(parts[1]).filter(F.col("reason").isNotNull())
+    return rows.groupBy("source", "reason", "week").agg(F.count(F.lit(1)).alias("n"))
+
+
+def price_outliers(spark: SparkSession, base: str, factor: float = 20.0) -> DataFrame:
+    """Clean quotes more than ``factor`` times above or below their
+    commodity-week median (exact, aggregated as value counts map-side)."""
+    clean = survey_quote_ingest(spark, base)
+    med = clean.groupBy("commodity", "week").agg(F.median("price_kg").alias("week_median"))
+    joined = clean.join(checked_broadcast(med), ["commodity", "week"])
+    ratio = F.col("price_kg") / F.col("week_median")
+    return (joined.withColumn("ratio", ratio)
+            .filter((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
+            .select("commodity", "county", "market_id", "obs_date", "week", "price_kg",
+                    "week_median", "ratio"))
+
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH {CLEAN},
+m AS (SELECT commodity, week, median(price_kg) AS week_median FROM clean GROUP BY ALL)
+SELECT commodity, county, market_id, obs_date, week, price_kg, week_median, price_kg / week_median AS ratio
+FROM clean JOIN m USING (commodity, week)
+WHERE price_kg / week_median > 20 OR price_kg / week_median < 1.0 / 20
+"""
