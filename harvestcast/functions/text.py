@@ -10,9 +10,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
-    """Strip outer white space, tabs included (``trim`` leaves tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip outer white space, tabs included (plain ``trim`` leaves tabs)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def squeeze_ws(c) -> Column:
@@ -42,7 +45,7 @@ def parse_number(c) -> Column:
 
     '-', empty text, 'NaN' and infinities all become null.
     """
-    txt = F.regexp_replace(strip_ws(c), ",", "")
+    txt = F.replace(strip_ws(c), F.lit(","), F.lit(""))
     return finite_or_null(txt.try_cast("double"))
 
 

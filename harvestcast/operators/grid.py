@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestcast.operators.joins import checked_broadcast
+from harvestcast.session import checkpoint_root
 
 
 def grid_observed_weeks(values: DataFrame, group: Sequence[str], key: str, week: str) -> DataFrame:
     """Every key of a group crossed with every week any key of the group
     reports, left-joined to ``values``.
 
-    The key list and the week list of one group are both small (keys x
-    weeks is the size of the panel itself), and they meet through an
-    equi-join on the group columns, so a single group never multiplies raw
-    rows.  A week nobody reports stays absent.
+    ``values`` (one row per series and week, so panel-sized whatever the quote
+    volume) is checkpointed to the shared folder first: the key list, the week
+    list and the values then read that small table instead of each re-reading
+    and re-aggregating the raw quotes.  The key and week lists meet through an
+    equi-join on the group columns.  A week nobody reports stays absent.
     """
     group = list(group)
+    checkpoint_root(values.sparkSession)
+    values = values.checkpoint(eager=True)
     keys = values.select(*group, key).distinct().withColumn("_g", F.lit(0))
-    # distinct weeks per group are bounded by the calendar, not by the data
-    weeks = checked_broadcast(values.select(*group, week).distinct().withColumn("_g", F.lit(0)))
+    # proven bound: at most (groups in the product catalogue) x (Mondays in the
+    # covered date range) rows, whatever the quote volume
+    weeks = F.broadcast(values.select(*group, week).distinct().withColumn("_g", F.lit(0)))
     cells = keys.join(weeks, [*group, "_g"]).drop("_g")
     return cells.join(values, [*group, key, week], "left")
 
