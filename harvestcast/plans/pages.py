@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from harvestcast.functions.text import match_key, parse_number, positive_or_null, squeeze_ws, strip_ws
 from harvestcast.operators.html import page_parts_udf
 from harvestcast.operators.joins import checked_broadcast
-from harvestcast.sources.tables import read_table
+from harvestcast.sources.tables import CSV_TIMESTAMP, read_table
 
 BOARD_BASE = "https://prices.board.example"
 PAGE_PARAM = r"[?&]page=(\d+)"
@@ -230,11 +230,23 @@ def scraped_record_clean(spark: SparkSession, base: str) -> DataFrame:
                       "obs_date", "v.price_kg", "v.retail_kg")
 
 
+def write_by_product(records: DataFrame, out_dir: str) -> None:
+    """One CSV folder per product id (``product_id=<id>/``, header row); a
+    product without records gets no folder.  The rebalance hint lets adaptive
+    execution split a product holding most rows over several writer tasks
+    instead of funnelling it through one."""
+    (records.hint("rebalance", "product_id").write.mode("overwrite").option("header", True)
+     .option("timestampFormat", CSV_TIMESTAMP).partitionBy("product_id").csv(out_dir))
+
+
 def run_scraped_record_clean(spark: SparkSession, base: str, out_dir: str) -> dict:
-    """Append clean scraped observations; write quarantined records with a reason."""
+    """Append clean scraped observations; write quarantined records with a
+    reason and the clean ones as one CSV folder per product."""
     tagged = tag_scraped_records(crawl_records(spark, base), read_table(spark, base, "county_points"))
     (tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite")
      .parquet(f"{out_dir}/scraped_quarantine"))
     scraped_record_clean(spark, base).write.mode("append").parquet(f"{out_dir}/scraped_observations")
+    write_by_product(spark.read.parquet(f"{out_dir}/scraped_observations"),
+                     f"{out_dir}/scraped_by_product")
     q = spark.read.parquet(f"{out_dir}/scraped_quarantine").count()
     return {"quarantined": q}

@@ -64,6 +64,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+# CSV timestamps written with all six fraction digits, so a copy keeps microseconds.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
+    """Read a CSV copy of one stored table (header row, ISO dates and
+    timestamps) with that table's declared schema.  Text that does not parse
+    as its column's type becomes null; with ``strict`` it fails the read."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", True)
+            .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
+
+
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
