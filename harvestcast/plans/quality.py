@@ -269,6 +269,43 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return rows.groupBy("source", "reason", "week").agg(F.count(F.lit(1)).alias("n"))
 
 
+QUARANTINE_SUMMARY_SQL = r"""
+WITH raw AS (SELECT DISTINCT * FROM price_quotes),
+cp AS (SELECT county AS county_ok, lower(regexp_replace(county, '^\s+|\s+$', '', 'g')) AS k
+       FROM county_points),
+ms AS (SELECT lower(regexp_replace(market, '^\s+|\s+$', '', 'g')) AS k, min(market_id) AS market_id
+       FROM market_sites GROUP BY 1),
+p AS (
+  SELECT r.county, r.market, r.obs_date, cp.county_ok, ms.market_id,
+    CASE lower(regexp_replace(unit, '^\s+|\s+$', '', 'g'))
+      WHEN 'kg' THEN 1.0 WHEN '90kg bag' THEN 90.0 WHEN '50kg bag' THEN 50.0 END AS dv,
+    TRY_CAST(replace(regexp_replace(wholesale, '^\s+|\s+$', '', 'g'), ',', '') AS DOUBLE) AS w
+  FROM raw r
+  LEFT JOIN cp ON lower(regexp_replace(r.county, '^\s+|\s+$', '', 'g')) = cp.k
+  LEFT JOIN ms ON lower(regexp_replace(r.market, '^\s+|\s+$', '', 'g')) = ms.k),
+s AS (
+  SELECT 'survey' AS source,
+    CASE WHEN county IS NULL THEN 'null_county' WHEN county_ok IS NULL THEN 'unknown_county'
+         WHEN market IS NULL THEN 'null_market' WHEN market_id IS NULL THEN 'unknown_market'
+         WHEN dv IS NULL THEN 'unknown_unit'
+         WHEN NOT coalesce(isfinite(w / dv), false) THEN 'unusable_price'
+         WHEN w / dv <= 0 THEN 'nonpositive_price' END AS reason,
+    CAST(date_trunc('week', obs_date) AS DATE) AS week
+  FROM p),
+t AS (
+  SELECT 'trade' AS source,
+    CASE WHEN obs_date IS NULL THEN 'null_date'
+         WHEN wholesale IS NULL OR isnan(wholesale) THEN 'missing_price'
+         WHEN wholesale <= 0 THEN 'nonpositive_price' END AS reason,
+    CAST(date_trunc('week', obs_date) AS DATE) AS week
+  FROM trade_quotes QUALIFY row_number() OVER (PARTITION BY submission_id) = 1)
+SELECT source, reason, week, count(*) AS n
+FROM (SELECT * FROM s UNION ALL SELECT * FROM t)
+WHERE reason IS NOT NULL
+GROUP BY source, reason, week
+"""
+
+
 def price_outliers(spark: SparkSession, base: str, factor: float = 20.0) -> DataFrame:
     """Clean quotes more than ``factor`` times above or below their
     commodity-week median (exact, aggregated as value counts map-side)."""
