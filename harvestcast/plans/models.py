@@ -28,6 +28,7 @@ from harvestcast.plans.reconcile import (TRADE_CLASS, bridge_table, metrics_fram
 from harvestcast.operators.fill import fill_forward_backward
 from harvestcast.operators.grid import grid_calendar
 from harvestcast.plans.ingest import trade_quote_ingest
+from harvestcast.session import checkpoint_root
 from harvestcast.sources.tables import read_table
 
 KEYS = ["county"]
@@ -114,11 +115,15 @@ def delta_features(spark: SparkSession, base: str) -> DataFrame:
 def _fit_change_model(panel: DataFrame, n_trees: int):
     feats = delta_feature_table(panel)
     weeks = panel_holdout(panel)
-    rows = feats.join(checked_broadcast(weeks), "week").filter(F.col("label").isNotNull())
-    train = rows.filter(F.col("split") == "train").cache()
+    # packed before the week join (a narrow join), checkpointed for the fit's passes
+    packed = assemble(feats.filter(F.col("label").isNotNull()), DELTA_FEATURES).select(
+        "county", "week", "label", "m1", "price_mean", "features")
+    checkpoint_root(panel.sparkSession)
+    rows = packed.join(checked_broadcast(weeks), "week").checkpoint(eager=True)
+    train = rows.filter(F.col("split") == "train")
     power = fit_power(train.select("label"), "label")
     train = train.withColumn("z", power.transform("label"))
-    model = fit_gbt(train, DELTA_FEATURES, "z", weight="weight", max_iter=n_trees,
+    model = fit_gbt(train, None, "z", weight="weight", max_iter=n_trees,
                     step_size=0.03, max_depth=6, min_instances=30, subset="0.8", seed=42)
     return model, power, rows
 
@@ -128,8 +133,7 @@ def gbt_delta_fit(spark: SparkSession, base: str, n_trees: int = 20) -> DataFram
     (inverse-transformed change added to the previous week's level)."""
     panel = weekly_panel_build(spark, base)
     model, power, rows = _fit_change_model(panel, n_trees)
-    test = rows.filter(F.col("split") == "test")
-    scored = model.transform(assemble(test, DELTA_FEATURES))
+    scored = model.transform(rows.filter(F.col("split") == "test"))
     return scored.select("county", "week", F.col("price_mean").alias("actual"),
                          (F.col("m1") + power.inverse("prediction")).alias("prediction"))
 
@@ -147,9 +151,10 @@ def change_forecast(panel: DataFrame, model, power, horizons: int = 2) -> DataFr
         future = last.select("county", F.date_add("_l.week", 7).alias("week"),
                              F.lit(None).cast("double").alias("price_mean"),
                              F.col("_l.price_std").alias("price_std"))
-        frame = delta_feature_frame(ext.unionByName(future), enc).join(
+        frame = assemble(delta_feature_frame(ext.unionByName(future), enc), DELTA_FEATURES)
+        frame = frame.select("county", "week", "m1", "price_std", "features").join(
             future.select("county", "week"), ["county", "week"])
-        scored = model.transform(assemble(frame, DELTA_FEATURES))
+        scored = model.transform(frame)
         level = F.col("m1") + power.inverse("prediction")
         step = (scored.select("county", "week", level.alias("_level"), "price_std")
                 .join(bnd, "county", "left")
@@ -173,7 +178,7 @@ def run_price_change_forecast(spark: SparkSession, base: str, out_dir: str,
     """Write test metrics and the export (anchor rows, then forecasts)."""
     panel = weekly_panel_build(spark, base).cache()
     model, power, rows = _fit_change_model(panel, n_trees)
-    test = model.transform(assemble(rows.filter(F.col("split") == "test"), DELTA_FEATURES))
+    test = model.transform(rows.filter(F.col("split") == "test"))
     test = test.select("county", F.col("price_mean").alias("actual"),
                        (F.col("m1") + power.inverse("prediction")).alias("predicted"))
     metrics = metrics_frame(test, "actual", "predicted")
@@ -199,20 +204,27 @@ def _level_split(spark: SparkSession, base: str, grain: str):
     rows = grain_rows(spark, base, grain)
     table = level_feature_table(rows)
     features = [c for c in table.columns if c not in ("market_id", "year_week", "label")]
+    # Features are packed into one vector before the week join: a join that
+    # carries ~70 loose columns compiles far slower than one carrying a vector.
+    packed = assemble(table, features).select("market_id", "year_week", "label", "features")
     weeks = checked_broadcast(holdout_weeks(rows))
-    return table.join(weeks, "year_week"), features
+    # The fit passes over its input several times and scoring once more; a
+    # checkpoint in the shared folder computes the window-heavy feature plan
+    # once and keeps the rows if an executor is lost.
+    checkpoint_root(spark)
+    return packed.join(weeks, "year_week").checkpoint(eager=True), features
 
 
 def fit_level_model(spark: SparkSession, base: str, grain: str = "Dry Maize__White Maize"):
     split, features = _level_split(spark, base, grain)
-    model = fit_gbt(split.filter(F.col("split") == "train"), features, "label")
+    model = fit_gbt(split.filter(F.col("split") == "train"), None, "label")
     return model, split, features
 
 
 def price_level_model(spark: SparkSession, base: str,
                       grain: str = "Dry Maize__White Maize") -> DataFrame:
     model, split, features = fit_level_model(spark, base, grain)
-    scored = model.transform(assemble(split.filter(F.col("split") == "test"), features))
+    scored = model.transform(split.filter(F.col("split") == "test"))
     return scored.select("market_id", "year_week", F.col("label").alias("actual"), "prediction")
 
 
@@ -225,7 +237,7 @@ def feature_importance(spark: SparkSession, base: str,
 def run_price_level_model(spark: SparkSession, base: str, out_dir: str,
                           grain: str = "Dry Maize__White Maize") -> dict:
     model, split, features = fit_level_model(spark, base, grain)
-    scored = model.transform(assemble(split.filter(F.col("split") == "test"), features))
+    scored = model.transform(split.filter(F.col("split") == "test"))
     metrics = metrics_frame(scored, "label", "prediction")
     metrics.write.mode("overwrite").parquet(f"{out_dir}/level_model_metrics")
     importance_table(spark, model, features).write.mode("overwrite").parquet(
