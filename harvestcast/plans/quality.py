@@ -78,6 +78,8 @@ def distinct_values(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols])).alias("s")).select("s.*").filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    # after the aggregate a column holds only its distinct values (counties,
+    # classes, week labels), so each window partition stays small
     n_distinct = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
     return counts.withColumn("n_distinct", n_distinct.cast("long"))
 
