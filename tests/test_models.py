@@ -76,3 +76,34 @@ def test_trend_recovers_a_changepoint_and_brackets():
     assert list(fut["week"]) == [dt.date(2022, 4, 25), dt.date(2022, 5, 2)]
     assert abs(fut["yhat"].iloc[0] - (50 + 0.1 * 120 + 0.4 * 80)) < 3
     assert (out["yhat_lower"] <= out["yhat"]).all() and (out["yhat"] <= out["yhat_upper"]).all()
+
+
+def test_boosted_trees_learn_a_planted_step_and_accept_packed_rows(spark):
+    from harvestcast.operators.models import assemble, fit_gbt
+    rng = np.random.default_rng(3)
+    x1, x2 = rng.uniform(0, 1, 400), rng.uniform(0, 1, 400)
+    y = np.where(x1 > 0.5, 10.0, 0.0) + np.where(x2 > 0.7, 3.0, 0.0)
+    rows = [(i, float(a), float(b), float(c), "train" if i < 300 else "test")
+            for i, (a, b, c) in enumerate(zip(x1, x2, y))]
+    # one odd row: a missing feature is read as 0
+    rows.append((400, None, 0.9, 3.0, "test"))
+    df = spark.createDataFrame(rows, "id int, x1 double, x2 double, y double, split string")
+    train, test = df.filter("split = 'train'"), df.filter("split = 'test'")
+    loose = fit_gbt(train, ["x1", "x2"], "y")
+    packed = fit_gbt(assemble(train, ["x1", "x2"]), None, "y")
+    a = loose.transform(assemble(test, ["x1", "x2"])).orderBy("id").select("y", "prediction")
+    b = packed.transform(assemble(test, ["x1", "x2"])).orderBy("id").select("prediction")
+    got = a.toPandas()
+    assert np.allclose(got["prediction"], b.toPandas()["prediction"])
+    assert float(np.abs(got["y"] - got["prediction"]).mean()) < 0.5
+
+
+def test_level_model_beats_the_training_mean_on_held_out_weeks(spark, sf001):
+    from harvestcast.plans import models
+    model, split, _ = models.fit_level_model(spark, sf001)
+    mean = split.filter("split = 'train'").agg(F.avg("label")).first()[0]
+    test = model.transform(split.filter("split = 'test'")).select("label", "prediction").toPandas()
+    assert len(test) > 0
+    model_mae = float(np.abs(test["label"] - test["prediction"]).mean())
+    mean_mae = float(np.abs(test["label"] - mean).mean())
+    assert model_mae < mean_mae
