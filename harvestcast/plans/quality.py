@@ -15,6 +15,7 @@ from harvestcast.functions.text import parse_number
 from harvestcast.operators.joins import checked_broadcast
 from harvestcast.plans.ingest import survey_quote_ingest, tag_survey_quotes, tag_trade_quotes
 from harvestcast.plans.panel import CLEAN
+from harvestcast.session import checkpoint_root
 from harvestcast.sources.tables import SCHEMAS, read_table, utc_date
 
 
@@ -313,6 +314,11 @@ def price_outliers(spark: SparkSession, base: str, factor: float = 20.0) -> Data
     commodity-week median (exact, aggregated as value counts map-side)."""
     clean = survey_quote_ingest(spark, base)
     med = clean.groupBy("commodity", "week").agg(F.median("price_kg").alias("week_median"))
+    # the medians (one row per commodity-week) are written once to the shared
+    # folder, so the size check and the join read that copy instead of each
+    # aggregating the quotes again
+    checkpoint_root(spark)
+    med = med.checkpoint(eager=True)
     joined = clean.join(checked_broadcast(med), ["commodity", "week"])
     ratio = F.col("price_kg") / F.col("week_median")
     return (joined.withColumn("ratio", ratio)
