@@ -106,16 +106,14 @@ def adaptive_limits(counts: DataFrame, spread: float = 4.0, least_rows: int = 20
 
     groups = written(counts.filter("n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(_share(x)).alias(x) for x in SHARES]), "sketches")
-    by_lang, overall = merged(groups, "lang"), merged(groups)
+    by_lang, overall = merged(groups, "lang"), merged(groups).filter("n > 0")
     own = groups.select("lang", "source", F.col("n").alias("own_n"), *limits(groups, "own"))
     lang = by_lang.select(F.col("lang").alias("of_lang"), F.col("n").alias("lang_n"), *limits(by_lang, "lang"))
-    every = overall.filter("n > 0").select(F.lit(1).alias("one"), *limits(overall, "all"))
-    joined = (own.join(lang, F.col("lang").eqNullSafe(F.col("of_lang")))
-              .withColumn("one", F.lit(1)).join(every, "one"))
-    return joined.select("lang", "source", *[
+    every = overall.select(*limits(overall, "all")).first() or {f"all_{x}": None for x in SHARES}
+    return own.join(lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", *[
         F.when(F.col("own_n") >= least_rows, F.col(f"own_{x}"))
         .when(F.col("lang_n") >= least_rows, F.col(f"lang_{x}"))
-        .otherwise(F.col(f"all_{x}")).alias(f"most_{x}") for x in SHARES])
+        .otherwise(F.lit(every[f"all_{x}"])).alias(f"most_{x}") for x in SHARES])
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
