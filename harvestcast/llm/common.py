@@ -31,6 +31,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Steps:
+    """Tables that one computation writes and drops again as soon as later steps don't need them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.paths[name] = path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote; each has a folder of its own."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession):
     """Within the block, each finished write frees the shuffle files it used."""

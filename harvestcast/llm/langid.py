@@ -146,9 +146,9 @@ def identified(docs: DataFrame, train: DataFrame, per_language: int = 1500, most
     every text if nothing was learned.  Repeated rows are predicted each; an
     empty table gives an empty result; other columns are ignored.
     """
-    known = train.filter("text is not null and lang is not null").select(
-        "doc_id", "text", F.col("lang").cast("string").alias("label"))
-    model = docs.sparkSession.sparkContext.broadcast(fit_language_model(labelled_sample(known, per_language, most_bytes)))
+    labels = train.filter("text is not null").select("doc_id", F.col("lang").cast("string").alias("label"))
+    model = docs.sparkSession.sparkContext.broadcast(
+        fit_language_model(labelled_sample(train, labels, per_language, most_bytes)))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.llm.common import read, shuffles_freed, written
+from harvestcast.llm.common import Steps, read, shuffles_freed
 
 BASE = 0x9E3779B97F4A7C15
 # The lowest bits of a packed name hold its position: texts up to 64 GB.
@@ -151,22 +151,26 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_text: bool = True)
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     span = ["anchor", "span_a", "span_b"]
+    steps = Steps(spark)
     with shuffles_freed(spark):
-        runs = written(_runs(texts, length), "runs")
-        shared = written(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
-        runs = written(runs.join(shared, "anchor"), "shared-runs")
-        spans = written(runs.groupBy(*span).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("run")),
-                        "spans")
-        whole = runs.join(spans.filter("n > 1").select(*span), span).select("doc_id", "start", "end")
+        runs = steps.write(_runs(texts, length), "runs")
+        shared = steps.write(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
+        runs = steps.write(runs.join(shared, "anchor"), "shared-runs")
+        steps.drop("runs", "anchors")
+        spans = steps.write(runs.groupBy(*span).agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("run")), "spans")
+        whole = steps.write(runs.join(spans.filter("n > 1").select(*span), span).select("doc_id", "start", "end"), "whole-runs")
         # one run stands for all that span the same bytes
         several = spans.groupBy("anchor").agg(F.count("*").alias("spans")).filter("spans > 1").select("anchor")
-        open_runs = written(spans.join(several, "anchor").select("run.*"), "open-runs")
-        positions = written(_positions(open_runs, texts, length), "positions")
-        pairs = written(positions.groupBy("first", "second").agg(F.count("*").alias("n")).filter("n > 1")
-                        .select("first", "second"), "repeated-pairs")
+        open_runs = steps.write(spans.join(several, "anchor").select("run.*"), "open-runs")
+        steps.drop("shared-runs", "spans")
+        positions = steps.write(_positions(open_runs, texts, length), "positions")
+        pairs = steps.write(positions.groupBy("first", "second").agg(F.count("*").alias("n")).filter("n > 1")
+                            .select("first", "second"), "repeated-pairs")
         single = positions.join(pairs, ["first", "second"]).select(
             "doc_id", F.col("at").alias("start"), (F.col("at") + 1).alias("end"))
-        repeated = written(whole.unionByName(single), "repeats")
+        repeated = steps.write(whole.unionByName(single), "repeats")
+        steps.drop("whole-runs", "open-runs", "positions", "repeated-pairs")
     return _cut(texts, repeated, length, keep_text)
 
 

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, per_label: int, most_bytes: int) -> list[tuple[bytes, object]]:
+def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int, most_bytes: int) -> list[tuple[bytes, object]]:
     """About `per_label` (text, label) pairs of each label, at most `most_bytes` of each text.
 
-    `rows` has doc_id, text and label.  A hash of the id decides, so reruns
-    draw the same rows, in the same order, on any partitioning.
+    `texts` has doc_id and text, `labels` doc_id and label.  A hash of the id
+    decides, so reruns draw the same rows, in the same order, on any
+    partitioning.  Ids are drawn from the labels alone; only the drawn texts
+    move.
     """
-    counts = rows.groupBy("label").agg(F.count("*").alias("n"))
+    labels = labels.filter("label is not null").select("doc_id", "label")
+    counts = labels.groupBy("label").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = (rows.withColumn("draw", draw).join(F.broadcast(counts), "label")
-             .filter(F.col("draw") * F.col("n") < per_label)
-             .select("draw", "doc_id", "label", F.substring(F.col("text").cast("binary"), 1, most_bytes).alias("text")))
-    found = sorted(drawn.collect(), key=lambda r: (r["draw"], r["doc_id"], bytes(r["text"])))
+    drawn = (labels.withColumn("draw", draw).join(F.broadcast(counts), "label")
+             .filter(F.col("draw") * F.col("n") < per_label).select("draw", "doc_id", "label"))
+    found = texts.filter("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+        "draw", "doc_id", "label", F.substring(F.col("text").cast("binary"), 1, most_bytes).alias("text")).collect()
+    found.sort(key=lambda r: (r["draw"], r["doc_id"], bytes(r["text"])))
     return [(bytes(r["text"]), r["label"]) for r in found]

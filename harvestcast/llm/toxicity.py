@@ -131,11 +131,12 @@ def fit_toxicity(sample: list[tuple[bytes, int]]) -> ToxicityModel:
     return model
 
 
-def toxicity(docs: DataFrame, train: DataFrame, per_label: int = 3000, most_bytes: int = 20_000) -> DataFrame:
+def toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame, per_label: int = 3000,
+             most_bytes: int = 20_000) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from a score of 0.5) for every whole text.
 
-    `train` has doc_id, text and toxic (0 or 1); about `per_label` texts of
-    either label are used, `most_bytes` of each, whatever the size of the
+    `train` has doc_id and text, `labels` doc_id and toxic (0 or 1); about
+    `per_label` texts of either label are used, `most_bytes` of each, whatever the size of the
     table.  A score uses the text alone: every word is a window, compressed
     once with each dictionary.
 
@@ -144,8 +145,8 @@ def toxicity(docs: DataFrame, train: DataFrame, per_label: int = 3000, most_byte
     rows are scored each; an empty table gives an empty result; other columns
     are ignored.
     """
-    known = train.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").alias("label"))
-    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_sample(known, per_label, most_bytes)))
+    known = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").alias("label"))
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_sample(train, known, per_label, most_bytes)))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,6 +163,4 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out from training."""
     docs = read(spark, base, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = read(spark, base, "labels").select("doc_id", "toxic")
-    train = docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    return toxicity(docs, train).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return toxicity(docs, docs.filter(~held_out), read(spark, base, "labels")).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -46,20 +46,20 @@ def test_toxicity_of_held_out_texts(spark):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     held = docs.filter("doc_id >= 800")
-    found = {r.doc_id: r for r in toxicity(held.drop("toxic"), docs.filter("doc_id < 800")).collect()}
+    found = {r.doc_id: r for r in toxicity(held.drop("toxic"), docs.filter("doc_id < 800"), docs).collect()}
     caught = [found[i].predicted for i, _, toxic in rows[800:] if toxic]
     spared = [1 - found[i].predicted for i, _, toxic in rows[800:] if not toxic]
     assert sum(caught) >= 0.9 * len(caught) and sum(spared) >= 0.98 * len(spared)
     odd = spark.createDataFrame([(1, None, 1.0), (2, " ", 1.0), (2, " ", 1.0)], "doc_id long, text string, score double")
-    assert [r.predicted for r in toxicity(odd, docs).collect()] == [0, 0, 0]
-    assert [r.predicted for r in toxicity(odd, docs.limit(0)).collect()] == [0, 0, 0]
-    assert toxicity(odd.limit(0), docs).count() == 0
+    assert [r.predicted for r in toxicity(odd, docs, docs).collect()] == [0, 0, 0]
+    assert [r.predicted for r in toxicity(odd, docs, docs.limit(0)).collect()] == [0, 0, 0]
+    assert toxicity(odd.limit(0), docs, docs).count() == 0
 
 
 def test_sample_is_bounded_and_repeatable(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', id) as text", "id % 10 = 0 as label")
-    sample = labelled_sample(rows, 300, 6)
-    assert sample == labelled_sample(rows.repartition(7), 300, 6)
+    sample = labelled_sample(rows, rows, 300, 6)
+    assert sample == labelled_sample(rows.repartition(7), rows.repartition(3), 300, 6)
     assert max(len(t) for t, _ in sample) == 6
     for label in (True, False):
         assert sum(y == label for _, y in sample) == pytest.approx(300, rel=0.25)
