@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.llm.bpe import encoded
-from harvestcast.llm.common import WORD_PATTERN, read, written
+from harvestcast.llm.common import WORD_PATTERN, never_broadcast, read, written
 from harvestcast.llm.lines import without_repeated_lines
 from harvestcast.llm.mixing import mixed
 from harvestcast.llm.quality import quality_rules
@@ -27,7 +27,7 @@ SPACED_WORD = rf"[\x20\x09-\x0D]*{WORD_PATTERN}"
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the quality rules."""
     good = quality_rules(docs).filter("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(*COLUMNS)
+    return docs.join(never_broadcast(good), "doc_id", "left_semi").select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group; repeated rows count once."""
     first = near_duplicates(docs, shingle_words=4, max_bits=4).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id"])
+    return docs.join(never_broadcast(first), "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
                     lambda k: F.least("size", F.col("taken") - k * F.col("size"))), lambda n: n > 0)).alias("words"))
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("words").cast("int")), "")
     text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("text"))
-    return docs.join(copies, "doc_id").withColumn("text", text).withColumn(
+    return docs.join(never_broadcast(copies), "doc_id").withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("words") < F.col("size"), F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
 
 

@@ -31,6 +31,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Join this side by sorting: it grows with the corpus, however small it is today."""
+    return df.hint("merge")
+
+
 class Steps:
     """Tables that one computation writes and drops again as soon as later steps don't need them."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.llm.common import read, shuffles_freed, written
+from harvestcast.llm.common import never_broadcast, read, shuffles_freed, written
 
 # One edit: a character put in, left out or replaced.  A line is cut into one
 # segment more than that, so one of the two is the same in both lines.
@@ -137,7 +137,7 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
         index = distinct.select("first", F.explode("halves").alias("half"))
         shared = index.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
         suspects = written(index.join(shared, "half").select("first.*").distinct(), "similar-lines")
-        texts = written(rows.join(suspects, ["doc_id", "at"]).select(place.alias("first"), "line", "n").distinct(),
+        texts = written(rows.join(never_broadcast(suspects), ["doc_id", "at"]).select(place.alias("first"), "line", "n").distinct(),
                         "similar-line-texts")
         near = written(_near_earlier(texts).withColumn("near", F.lit(True)), "near-lines")
         repeated = distinct.select("id_a", "id_b", "first", "last").join(near, "first", "left").filter(
@@ -147,7 +147,7 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
                        .groupBy("doc_id").agg(F.collect_set("at").alias("gone")), "repeated-lines")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
-    kept = docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id") == F.col("gone_id"), "left")
+    kept = docs.join(never_broadcast(gone.withColumnRenamed("doc_id", "gone_id")), F.col("doc_id") == F.col("gone_id"), "left")
     columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
                if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
     return kept.select(*columns, F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
