@@ -6,10 +6,10 @@ import hashlib
 import heapq
 import json
 import os
-import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -20,27 +20,12 @@ from harvestcast.llm.common import read
 
 # Unicode white space, which separates pieces and is dropped.
 SPACE = r"[\t-\r \x85\xa0  -     　]+"
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD_END = "</w>"
 # Words and pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 
-def character_class(kind: str) -> str:
-    """Ranges of all characters whose Unicode category starts with `kind`, for use within brackets.
-
-    The standard library's Unicode tables decide, so characters that they do
-    not have yet are no letters or digits.
-    """
-    ranges: list[list[int]] = []
-    for c in range(sys.maxunicode + 1):
-        if unicodedata.category(chr(c))[0] == kind:
-            if ranges and ranges[-1][1] == c - 1:
-                ranges[-1][1] = c
-            else:
-                ranges.append([c, c])
-    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges)
-
-
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies.
 
@@ -65,10 +50,7 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        pattern = split["pattern"]["Regex"]
-        for kind in "LN":
-            pattern = pattern.replace(rf"\p{{{kind}}}", character_class(kind))
-        self.pieces = regex.compile(pattern)
+        self.pieces = regex.compile(split["pattern"]["Regex"])
         self.space = regex.compile(SPACE)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.letters = byte_letters()
@@ -118,6 +100,12 @@ class WordBpe:
             found = self.chunks[chunk] = [i for w in self.pieces.findall(chunk) for i in self.word(w)]
         return found
 
+    def split(self, text: str) -> list[str]:
+        """Pieces between white space; `str.split` also cuts at four control characters that are none."""
+        if not any(x in text for x in SEPARATORS):
+            return text.split()
+        return [x for x in self.space.split(text) if x]
+
     def encode(self, text: str) -> array:
         ids = array("I")
         for k, part in enumerate(self.marks.split(text)):
@@ -127,9 +115,11 @@ class WordBpe:
             if not part.isascii():
                 # capital sigma maps to the plain small one wherever it stands
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for chunk in self.space.split(part.lower()):
-                if chunk:
-                    ids.extend(self.chunk(chunk))
+            chunks = self.split(part.lower())
+            found = [*map(self.chunks.get, chunks)]
+            if None in found:
+                found = [*map(self.chunk, chunks)]
+            ids.extend(chain.from_iterable(found))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
