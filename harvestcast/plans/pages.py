@@ -45,7 +45,7 @@ def links_of(parsed: DataFrame) -> DataFrame:
     raw = parsed.select("fetch_id", "crawl_id", "page_no", "fetch_seq",
                         F.posexplode("parts.links").alias("_pos", "href"))
     num = F.regexp_extract("href", PAGE_PARAM, 1)
-    with_num = raw.withColumn("page_number", F.when(num != "", num.cast("int"))).filter(
+    with_num = raw.withColumn("page_number", F.when(num != "", num.try_cast("int"))).filter(
         F.col("page_number").isNotNull())
     w = Window.partitionBy("fetch_id").orderBy("page_number", "_pos")
     return with_num.withColumn("link_pos", F.row_number().over(w).cast("int"))

@@ -16,7 +16,7 @@ from harvestcast.operators.joins import checked_broadcast
 from harvestcast.plans.ingest import survey_quote_ingest, tag_survey_quotes, tag_trade_quotes
 from harvestcast.plans.panel import CLEAN
 from harvestcast.session import checkpoint_root
-from harvestcast.sources.tables import SCHEMAS, read_table, utc_date
+from harvestcast.sources.tables import SCHEMAS, read_table, table_path, utc_date
 
 
 def unpivot_struct(df: DataFrame, structs: list, alias: str = "s") -> DataFrame:
@@ -60,7 +60,7 @@ def table_extent(spark: SparkSession, base: str) -> DataFrame:
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows"), F.min(day).alias("_lo"),
                             F.max(day).alias("_hi")).select(
             F.lit(name).alias("table_name"), "n_rows",
-            F.lit(len(df.schema.fields)).alias("n_columns"),
+            F.lit(len(spark.read.parquet(table_path(base, name)).columns)).alias("n_columns"),
             week_start("_lo").alias("first_week"), week_start("_hi").alias("last_week")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

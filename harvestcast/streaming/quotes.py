@@ -24,10 +24,14 @@ KEYS = ["county", "commodity", "week"]
 
 
 def weekly_quote_updates(stream: DataFrame, county_points: DataFrame,
-                         market_sites: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Streaming aggregate of clean quotes per county, commodity and week."""
+                         market_sites: DataFrame) -> DataFrame:
+    """Streaming aggregate of clean quotes per county, commodity and week.
+
+    Repeated rows count once and no quote is too late: without a watermark,
+    the state keeps every distinct quote.
+    """
     cols = SCHEMAS["price_quotes"].fieldNames()
-    once = stream.withWatermark("fetched_at", dedup_delay).dropDuplicatesWithinWatermark(cols)
+    once = stream.dropDuplicates(cols)
     valid = validate_survey_rows(once, county_points, market_sites).filter(F.col("reason").isNull())
     clean = valid.select(F.col("_county").alias("county"), "commodity",
                          week_start("obs_date").alias("week"), F.col("_price").alias("price_kg"),

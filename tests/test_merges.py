@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from harvestcast.plans.ingest import clean_survey_quotes
@@ -85,15 +86,18 @@ def test_restart_resumes_after_last_merged_batch(spark, tmp_out):
     assert table(batches.stats_table(spark, store)) == full_stats(spark, tmp_out)
 
 
-def test_quote_stream_resumes_without_double_counting(spark, tmp_out):
+@pytest.mark.parametrize("older_first", [True, False])
+def test_quote_stream_resumes_without_double_counting(spark, tmp_out, older_first):
+    """Whichever half arrives first, with a restart between, every quote counts once."""
     write_inputs(spark, tmp_out)
     quotes = spark.read.parquet(f"{tmp_out}/price_quotes.parquet")
     cp = spark.read.parquet(f"{tmp_out}/county_points.parquet")
     ms = spark.read.parquet(f"{tmp_out}/market_sites.parquet")
     landing, ck, out = f"{tmp_out}/landing", f"{tmp_out}/ck", f"{tmp_out}/weekly"
-    quotes.filter(F.col("fetched_at") < ts(10)).write.mode("append").parquet(f"{landing}/arrival=a")
+    older = F.col("fetched_at") < ts(10)
+    quotes.filter(older if older_first else ~older).write.mode("append").parquet(f"{landing}/arrival=a")
     run_quote_stream(spark, landing, cp, ms, ck, out)
-    quotes.filter(F.col("fetched_at") >= ts(10)).write.mode("append").parquet(f"{landing}/arrival=b")
+    quotes.filter(~older if older_first else older).write.mode("append").parquet(f"{landing}/arrival=b")
     run_quote_stream(spark, landing, cp, ms, ck, out)
     run_quote_stream(spark, landing, cp, ms, ck, out)
     got = {(r["county"], r["commodity"], r["week"]): (r["n"], r["price_mean"])
