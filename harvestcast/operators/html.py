@@ -21,10 +21,11 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField, StructType)
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 SUMMARY_RE = re.compile(r"page|showing|entries", re.I)
 PAGINAT_RE = re.compile(r"paginat", re.I)
+MARKED_SECTION = re.compile(r"<!\[[^>]*>?")
 
 
 class _PageParser(HTMLParser):
@@ -165,35 +166,29 @@ class _PageParser(HTMLParser):
 
 
 def parse_page(body: str) -> dict:
-    """Cells of the first table, pagination links and layout facts of a page."""
+    """Records of the first table, pagination links and layout facts of a page.
+
+    A record maps header to cell text.  Marked sections (``<![...>``) are
+    comments to a browser and are left out before parsing.
+    """
     p = _PageParser()
-    try:
-        p.feed(body)
-        p.close()
-    except Exception:
-        pass
+    p.feed(MARKED_SECTION.sub("", body))
+    p.close()
     p._close_row()
-    cells = []
-    row_no = 0
+    records = []
     for row in p.rows:
-        if not row or not any(row):
-            continue
-        row_no += 1
-        record: dict[str, str] = {}
-        for i, text in enumerate(row):
-            name = p.headers[i] if i < len(p.headers) else f"Column_{i + 1}"
-            record[name] = text
-        cells.extend({"row_no": row_no, "header": h, "text": t} for h, t in record.items())
+        if any(row):
+            names = [*p.headers[:len(row)], *(f"Column_{i + 1}" for i in range(len(p.headers), len(row)))]
+            records.append(dict(zip(names, row)))
     links = p._ul_links if p._ul_done or p._ul_open is not None else p._div_links
-    return {"cells": cells, "links": links, "export_links": p.export_links,
+    return {"records": records, "links": links, "export_links": p.export_links,
             "pagination_count": p.pagination_count, "summary_texts": p.summary,
             "first_table_rows": p.table_rows}
 
 
-CELL = StructType([StructField("row_no", IntegerType()), StructField("header", StringType()),
-                   StructField("text", StringType())])
 PARTS = StructType([
-    StructField("cells", ArrayType(CELL)), StructField("links", ArrayType(StringType())),
+    StructField("records", ArrayType(MapType(StringType(), StringType()))),
+    StructField("links", ArrayType(StringType())),
     StructField("export_links", ArrayType(StringType())),
     StructField("pagination_count", IntegerType()),
     StructField("summary_texts", ArrayType(StringType())),
@@ -201,6 +196,10 @@ PARTS = StructType([
 
 
 @F.pandas_udf(PARTS)
-def page_parts_udf(bodies: pd.Series) -> pd.DataFrame:
-    parsed = [parse_page(b) if isinstance(b, str) else parse_page("") for b in bodies]
+def _page_parts(bodies: pd.Series) -> pd.DataFrame:
+    parsed = [parse_page(b or "") for b in bodies]
     return pd.DataFrame(parsed, columns=[f.name for f in PARTS.fields])
+
+
+# Spark repeats a deterministic function wherever its result is used.
+page_parts_udf = _page_parts.asNondeterministic()

@@ -44,3 +44,16 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
         merged = kept.unionByName(updates.select(*existing.columns)).checkpoint(eager=True)
     (merged.repartition(partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str) -> None:
+    """Append the rows whose ``keys`` the table does not hold yet; nulls count as equal.
+
+    Equal new rows become one, so a repeated run adds nothing.
+    """
+    rows = rows.dropDuplicates(keys)
+    existing = read_if_exists(spark, path)
+    if existing is not None:
+        old = existing.select(partition, *keys)
+        rows = rows.join(old, [rows[k].eqNullSafe(old[k]) for k in [partition, *keys]], "left_anti")
+    rows.write.mode("append").partitionBy(partition).parquet(path)

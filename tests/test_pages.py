@@ -25,10 +25,7 @@ def table_html(headers, rows, tbody=True, links=(), div_links=()):
 
 
 def records(parsed):
-    out = {}
-    for c in parsed["cells"]:
-        out.setdefault(c["row_no"], {})[c["header"]] = c["text"]
-    return [out[k] for k in sorted(out)]
+    return parsed["records"]
 
 
 def test_extra_cells_get_positional_names():
@@ -37,8 +34,8 @@ def test_extra_cells_get_positional_names():
 
 
 def test_no_tbody_or_empty_rows_give_nothing():
-    assert parse_page(table_html(["A"], [["1"]], tbody=False))["cells"] == []
-    assert parse_page(table_html(["A", "B"], [["", " "]]))["cells"] == []
+    assert parse_page(table_html(["A"], [["1"]], tbody=False))["records"] == []
+    assert parse_page(table_html(["A", "B"], [["", " "]]))["records"] == []
 
 
 def test_cell_text_pieces_and_entities():
@@ -118,3 +115,78 @@ def test_frontier_and_links(spark, tmp_out):
     assert [(r["page_number"], r["url"]) for r in front] == [
         (2, f"{BASE}/site/market?product=2&per_page=2&page=2"),
         (3, f"{BASE}/site/market?product=2&per_page=2&page=3")]
+
+
+def write_fetches(spark, folder, fetches):
+    """fetches: (crawl_id, page_no, status, content_type, body), in the order fetched."""
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(100 + seq, crawl, 2, page_no, seq, BASE, status, kind, body, at)
+            for seq, (crawl, page_no, status, kind, body) in enumerate(fetches)]
+    spark.createDataFrame(rows, SCHEMAS["crawl_pages"]).write.mode("overwrite").parquet(f"{folder}/crawl_pages.parquet")
+
+
+def test_csv_pick_counts_rows_not_lines(spark, tmp_out):
+    error_page = "<html>\n<body>\n<h1>Down for repair</h1>\n</body></html>"
+    write_fetches(spark, tmp_out, [
+        (1, 0, 200, "text/html", error_page),
+        (1, 0, 200, "application/octet-stream", 'a,b\n"two\nlines, ""quoted""",1\nx,2\n'),
+        (2, 0, 200, "text/CSV", "a,b\n"), (2, 0, 200, "text/csv", "a,b\n1,2\n"),
+        (3, 0, 200, "text/plain", "a,b\n1,2,3\n"), (3, 0, 404, "text/csv", "a\n1\n"),
+        (4, 0, 200, "text/csv", None), (5, 1, 200, "text/csv", "a\n1\n")])
+    got = {tuple(r) for r in pages.payload_csv_pick(spark, tmp_out).collect()}
+    assert got == {(1, 101, 2), (2, 102, 0), (4, 106, 0)}
+
+
+def test_cells_links_and_profile_of_stored_pages(spark, tmp_out):
+    huge = "/m?page=99999999999999999999"
+    html = table_html(["A", "B"], [["1", ""], ["", ""], ["2", "3"]], links=["/m?page=2", huge, "/m?page=1", "/m?per_page=5"])
+    write_fetches(spark, tmp_out, [(1, 1, 200, "text/html", html), (1, 2, 500, "text/html", html), (1, 3, 200, "text/html", None)])
+    cells = sorted(tuple(r) for r in pages.page_table_cells(spark, tmp_out).collect())
+    assert cells == [(100, 1, "A", "1"), (100, 1, "B", ""), (100, 2, "A", "2"), (100, 2, "B", "3")]
+    links = sorted(tuple(r) for r in pages.page_links(spark, tmp_out).collect())
+    assert links == [(100, 1, 1, "/m?page=1"), (100, 2, 2, "/m?page=2")]
+    assert [tuple(r) for r in pages.page_profile(spark, tmp_out).collect()] == [(100, [], 1, ["Showing 3 entries"], 4)]
+
+
+def test_marked_section_does_not_end_a_page():
+    html = table_html(["A"], [["1"], ["2"]]).replace("<td>2", "<![unknown[ x ]]><td>2")
+    assert records(parse_page(html)) == [{"A": "1"}, {"A": "2"}]
+
+
+def board_page(rows, links=()):
+    return table_html(["Commodity", "Market", "Wholesale", "County", "Date"], rows, links=links)
+
+
+def write_board(spark, folder):
+    """Made-up prices: page 1, its failed first fetch, a page starting with page 1's last record, and one more."""
+    a, b = ["Beans", " Big  Market", "1,050.5", " alpha ", "2024-03-05"], ["Beans", "Small Market", "-", "Alpha", "2024-03-05"]
+    c, d = ["Beans", "Nowhere", "7", "Alpha", "2024-03-06"], ["Beans", "Big Market", "9", "Gone", "2024-03-06", "extra"]
+    links = ["/m?page=2", "/m?page=3", "/m?page=3"]
+    write_fetches(spark, folder, [
+        (1, 1, 500, "text/html", None), (1, 1, 200, "text/html", board_page([a, b], links)),
+        (1, 2, 200, "text/html", board_page([b, c])), (1, 3, 200, "text/html", board_page([a, c, d]))])
+    spark.createDataFrame([("Alpha", 0.0, 0.0)], SCHEMAS["county_points"]).write.parquet(f"{folder}/county_points.parquet")
+    spark.createDataFrame([(5, "Big Market", "Alpha", 0.0, 0.0, dt.date(2020, 1, 1))],
+                          SCHEMAS["market_sites"]).write.parquet(f"{folder}/market_sites.parquet")
+
+
+def test_records_of_kept_pages(spark, tmp_out):
+    write_board(spark, tmp_out)
+    got = pages.crawl_page_ingest(spark, tmp_out).orderBy("fetch_id", "row_no").collect()
+    assert [(r["page_no"], r["row_no"], r["market"], r["wholesale"]) for r in got] == [
+        (1, 1, "Big  Market", "1,050.5"), (1, 2, "Small Market", "-"),
+        (3, 1, "Big  Market", "1,050.5"), (3, 2, "Nowhere", "7"), (3, 3, "Big Market", "9")]
+    assert {r["grade"] for r in got} == {None}
+    clean = sorted(tuple(r) for r in pages.scraped_record_clean(spark, tmp_out).collect())
+    assert clean == [(2, "Beans", None, "Big Market", "Alpha", dt.date(2024, 3, 5), 1050.5, None),
+                     (2, "Beans", None, "Nowhere", "Alpha", dt.date(2024, 3, 6), 7.0, None)]
+
+
+def test_scraped_job_can_run_twice(spark, tmp_out):
+    write_board(spark, tmp_out)
+    for _ in range(2):
+        assert pages.run_scraped_record_clean(spark, tmp_out, f"{tmp_out}/out") == {"quarantined": 3}
+        rows = spark.read.parquet(f"{tmp_out}/out/observations").collect()
+        assert [(r["market_id"], r["price_kg"], r["week"]) for r in rows] == [(5, 1050.5, dt.date(2024, 3, 4))]
+    reasons = {r["reason"] for r in spark.read.parquet(f"{tmp_out}/out/scraped_quarantine").collect()}
+    assert reasons == {"no_price", "unknown_county", "unknown_market"}
