@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import calendar_columns, iso_week
+from harvestcast.functions.text import safe_div
 from harvestcast.operators import windows as W
-from harvestcast.operators.features import DERIVED_NAMES, derived
+from harvestcast.operators.features import DERIVED_NAMES, EPS5, EPS6, derived
 from harvestcast.operators.fill import (fill_cascade, fill_centered, fill_forward_backward,
                                         fill_trailing, group_median)
 from harvestcast.operators.grid import grid_calendar as calendar_grid
@@ -114,6 +115,39 @@ def derived_features(spark: SparkSession, base: str, grain: str = DEFAULT_GRAIN)
     return _derived_from_lags(df).select("market_id", "year_week", *DERIVED_NAMES)
 
 
+def with_momentum(df: DataFrame) -> DataFrame:
+    """Percentage changes, second lags, interactions and national comparisons.
+
+    ``df`` has the columns of ``derived_features`` and the lags they come
+    from.  Everything is taken from earlier rows of the market.
+    """
+    previous = W.win(SERIES, "year_week")
+    m1, gm1, gs1 = (F.col(c) for c in ("price_mean_lag_1", "global_price_mean_lag_1", "global_price_std_lag_1"))
+    df = df.withColumn("_jump", W.jump("price_mean", SERIES, "year_week"))
+    surge = F.when(F.abs("_jump") > 2 * W.rolling_std("_jump", SERIES, "year_week", 12, 4), 1).otherwise(0)
+    df = df.withColumns({"_surge": surge, "_m5": F.lag("price_mean", 5).over(previous)})
+    return df.withColumns({
+        "pct_1": safe_div(m1, F.col("price_mean_lag_2")) - 1, "pct_2": safe_div(m1, F.col("price_mean_lag_3")) - 1,
+        "pct_4": safe_div(m1, F.col("_m5")) - 1,
+        **{f"{c}_lag_1": F.lag(c, 1).over(previous) for c in ("ma_diff", "acceleration", "local_vs_global")},
+        "velocity_times_volatility": F.col("velocity_1") * F.col("price_std_lag_1"),
+        "trend_strength": F.col("trend_3w") * F.col("acceleration"),
+        "surge_momentum": F.col("velocity_1") * F.lag("_surge", 1).over(previous),
+        "mean_ratio": safe_div(m1, gm1 + EPS5), "cv_global": safe_div(gs1, gm1 + EPS5),
+        "ma_global_local_cross": gm1 - m1,
+        "local_vs_global_retail": safe_div(F.col("retail_mean_lag_1"), F.col("global_retail_mean_lag_1") + EPS6)})
+
+
+MOMENTUM_NAMES = ["pct_1", "pct_2", "pct_4", "ma_diff_lag_1", "acceleration_lag_1", "local_vs_global_lag_1",
+                  "velocity_times_volatility", "trend_strength", "surge_momentum", "mean_ratio", "cv_global",
+                  "ma_global_local_cross", "local_vs_global_retail"]
+
+
+def momentum_features(spark: SparkSession, base: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    df = _with_local_and_global(grain_rows(spark, base, grain), ["price_mean", "price_std", "retail_mean"])
+    return with_momentum(_derived_from_lags(df)).select("market_id", "year_week", *MOMENTUM_NAMES)
+
+
 def level_feature_table(rows: DataFrame) -> DataFrame:
     """Features of the price-level model; complete rows only."""
     df = _derived_from_lags(_with_local_and_global(rows, MEASURES))
@@ -497,3 +531,24 @@ SELECT market_id, year_week, m1 - m2 AS velocity_1, (m1 - m2) - (m2 - m3) AS acc
   (m1 - lo) / nullif(hi - lo + 1e-5, 0) AS position_3w, (m1 - m3) / nullif(s3 + 1e-5, 0) AS dist_from_ma3
 FROM b
 """
+
+MOMENTUM_FEATURES_SQL = """
+WITH g AS (SELECT * FROM weekly_grain_stats WHERE grain = 'Dry Maize__White Maize'),
+n AS (SELECT year_week, lag(avg(price_mean)) OVER w AS gm1, lag(avg(price_std)) OVER w AS gs1,
+        lag(avg(retail_mean)) OVER w AS gr1
+      FROM g GROUP BY year_week WINDOW w AS (ORDER BY year_week)),
+l AS (SELECT market_id, year_week, gm1, gs1, gr1, lag(price_mean) OVER w AS m1, lag(price_mean, 2) OVER w AS m2,
+        lag(price_mean, 3) OVER w AS m3, lag(price_mean, 5) OVER w AS m5, lag(price_std) OVER w AS s1,
+        lag(retail_mean) OVER w AS r1, price_mean - lag(price_mean) OVER w AS jump
+      FROM g JOIN n USING (year_week) WINDOW w AS (PARTITION BY market_id ORDER BY year_week)),
+j AS (SELECT *, m1 - (m1 + m2 + m3) / 3 AS ma_diff, (m1 - m2) - (m2 - m3) AS acc, m1 / nullif(gm1 + 1e-6, 0) AS lvg,
+        CASE WHEN count(jump) OVER w >= 4 AND abs(jump) > 2 * stddev_samp(jump) OVER w THEN 1 ELSE 0 END AS surge
+      FROM l WINDOW w AS (PARTITION BY market_id ORDER BY year_week ROWS 11 PRECEDING))
+SELECT market_id, year_week, m1 / nullif(m2, 0) - 1 AS pct_1, m1 / nullif(m3, 0) - 1 AS pct_2,
+  m1 / nullif(m5, 0) - 1 AS pct_4, lag(ma_diff) OVER w AS ma_diff_lag_1, lag(acc) OVER w AS acceleration_lag_1,
+  lag(lvg) OVER w AS local_vs_global_lag_1, (m1 - m2) * s1 AS velocity_times_volatility,
+  (m1 - m3) * acc AS trend_strength, (m1 - m2) * lag(surge) OVER w AS surge_momentum,
+  m1 / nullif(gm1 + 1e-5, 0) AS mean_ratio, gs1 / nullif(gm1 + 1e-5, 0) AS cv_global, gm1 - m1 AS ma_global_local_cross,
+  r1 / nullif(gr1 + 1e-6, 0) AS local_vs_global_retail
+FROM j WINDOW w AS (PARTITION BY market_id ORDER BY year_week)
+"""

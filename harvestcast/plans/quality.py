@@ -115,6 +115,14 @@ def quote_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
                  (F.count_if(F.col("_d") > 14) / F.count(F.lit(1))).alias("late_share")))
 
 
+def weekly_price_revisions(spark: SparkSession, base: str, days: int = 14) -> DataFrame:
+    """Weekly county prices as known from quotes fetched within ``days``, beside their final values."""
+    on_time = F.datediff(utc_date(F.col("fetched_at")), F.col("obs_date")) <= days
+    return survey_quote_ingest(spark, base).groupBy("commodity", "classification", "county", "week").agg(
+        F.count_if(on_time).alias("n_first"), F.count(F.lit(1)).alias("n_final"),
+        F.avg(F.when(on_time, F.col("price_kg"))).alias("price_first"), F.avg("price_kg").alias("price_final"))
+
+
 def bag_unit_price(spark: SparkSession, base: str) -> DataFrame:
     trades = read_table(spark, base, "trade_quotes").dropDuplicates(["submission_id"])
     unit = F.when(F.col("bag_size_kg") != 0, F.col("bag_price") / F.col("bag_size_kg"))
@@ -335,3 +343,10 @@ SELECT commodity, county, market_id, obs_date, week, price_kg, week_median, pric
 FROM clean JOIN m USING (commodity, week)
 WHERE price_kg / week_median > 20 OR price_kg / week_median < 1.0 / 20
 """
+
+WEEKLY_PRICE_REVISIONS_SQL = f"""
+WITH {CLEAN}
+SELECT commodity, classification, county, week, count(*) FILTER (fetched_at::DATE - obs_date <= 14) AS n_first,
+  count(*) AS n_final, avg(price_kg) FILTER (fetched_at::DATE - obs_date <= 14) AS price_first, avg(price_kg) AS price_final
+FROM clean GROUP BY ALL
+"""
