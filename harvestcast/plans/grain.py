@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from harvestcast.functions.calendar import calendar_columns, iso_week
 from harvestcast.functions.text import safe_div
 from harvestcast.operators import windows as W
-from harvestcast.operators.features import DERIVED_NAMES, EPS5, EPS6, derived
+from harvestcast.operators.features import DERIVED_NAMES, EPS6, derived, momentum
 from harvestcast.operators.fill import (fill_cascade, fill_centered, fill_forward_backward,
                                         fill_trailing, group_median)
 from harvestcast.operators.grid import grid_calendar as calendar_grid
@@ -122,19 +122,14 @@ def with_momentum(df: DataFrame) -> DataFrame:
     from.  Everything is taken from earlier rows of the market.
     """
     previous = W.win(SERIES, "year_week")
-    m1, gm1, gs1 = (F.col(c) for c in ("price_mean_lag_1", "global_price_mean_lag_1", "global_price_std_lag_1"))
     df = df.withColumn("_jump", W.jump("price_mean", SERIES, "year_week"))
     surge = F.when(F.abs("_jump") > 2 * W.rolling_std("_jump", SERIES, "year_week", 12, 4), 1).otherwise(0)
-    df = df.withColumns({"_surge": surge, "_m5": F.lag("price_mean", 5).over(previous)})
+    df = df.withColumn("_surge", surge).withColumns({
+        "_last_surge": F.lag("_surge", 1).over(previous), "_m5": F.lag("price_mean", 5).over(previous)})
     return df.withColumns({
-        "pct_1": safe_div(m1, F.col("price_mean_lag_2")) - 1, "pct_2": safe_div(m1, F.col("price_mean_lag_3")) - 1,
-        "pct_4": safe_div(m1, F.col("_m5")) - 1,
+        **momentum("price_mean_lag_1", "price_mean_lag_2", "price_mean_lag_3", "_m5", "price_std_lag_1",
+                   "global_price_mean_lag_1", "global_price_std_lag_1", "_last_surge"),
         **{f"{c}_lag_1": F.lag(c, 1).over(previous) for c in ("ma_diff", "acceleration", "local_vs_global")},
-        "velocity_times_volatility": F.col("velocity_1") * F.col("price_std_lag_1"),
-        "trend_strength": F.col("trend_3w") * F.col("acceleration"),
-        "surge_momentum": F.col("velocity_1") * F.lag("_surge", 1).over(previous),
-        "mean_ratio": safe_div(m1, gm1 + EPS5), "cv_global": safe_div(gs1, gm1 + EPS5),
-        "ma_global_local_cross": gm1 - m1,
         "local_vs_global_retail": safe_div(F.col("retail_mean_lag_1"), F.col("global_retail_mean_lag_1") + EPS6)})
 
 

@@ -10,16 +10,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import calendar_columns
 from harvestcast.operators import windows as W
-from harvestcast.operators.features import derived
+from harvestcast.operators.features import derived, momentum
 from harvestcast.operators.joins import checked_broadcast
 from harvestcast.operators.models import (assemble, county_one_hot, fit_elastic_net, fit_gbt,
                                           importance_table)
-from harvestcast.operators.power import fit_power
+from harvestcast.operators.power import PowerFit, fit_power
 from harvestcast.plans.forecast import clip_col, export_rows, template_counties
 from harvestcast.plans.grain import bounds, grain_rows, holdout_weeks, level_feature_table
 from harvestcast.plans.panel import weekly_panel_build
@@ -60,7 +64,13 @@ DELTA_FEATURES = ["m1", "m2", "m3", "s1", "s2", "s3", "lag_7", "lag_14", "gm1",
                   "trend_3w", "ma_diff", "cv_local", "volatility_ratio", "momentum_strength",
                   "position_3w", "dist_from_ma3", "surge_lag_1", "weeks_since_surge_lag_1",
                   "jump_std_lag_1", "volatility_spike", "sin_week", "cos_week", "sin_month",
-                  "cos_month", "county_mean", "county_share"]
+                  "cos_month", "county_mean", "county_share", "pct_1", "pct_2", "pct_4",
+                  "ma_diff_lag_1", "acceleration_lag_1", "local_vs_global_lag_1",
+                  "velocity_times_volatility", "trend_strength", "surge_momentum", "mean_ratio",
+                  "cv_global", "ma_global_local_cross"]
+# Newest training weeks that decide how many trees the change model gets.
+VALIDATION_WEEKS = 12
+MOST_TREES = 3000
 
 
 def delta_feature_frame(panel: DataFrame, encodings: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ def delta_feature_frame(panel: DataFrame, encodings: DataFrame) -> DataFrame:
     df = panel.withColumns({
         **{f"m{k}": F.lag("price_mean", k).over(w) for k in (1, 2, 3)},
         **{f"s{k}": F.lag("price_std", k).over(w) for k in (1, 2, 3)},
-        "lag_7": F.lag("price_mean", 7).over(w), "lag_14": F.lag("price_mean", 14).over(w),
+        "_m5": F.lag("price_mean", 5).over(w), "lag_7": F.lag("price_mean", 7).over(w), "lag_14": F.lag("price_mean", 14).over(w),
         "_jump": W.jump("price_mean", KEYS, "week"), "_rn": F.row_number().over(w)})
     df = df.withColumn("_jstd", W.rolling_std("_jump", KEYS, "week", 12, 4))
     df = df.withColumn("_surge", F.when(F.abs("_jump") > 2 * F.col("_jstd"), 1).otherwise(0))
@@ -94,8 +104,10 @@ def delta_feature_frame(panel: DataFrame, encodings: DataFrame) -> DataFrame:
                     F.lit(None).cast("double"), "gm1", "gs1", "_lo", "_hi")
     feats = {k: v for k, v in feats.items() if k not in ("price_retail_ratio", "retail_trend")}
     cal = calendar_columns("week")
+    feats |= momentum("m1", "m2", "m3", "_m5", "s1", "gm1", "gs1", "surge_lag_1")
     df = df.withColumns({**feats, **{k: cal[k] for k in ("sin_week", "cos_week", "sin_month",
                                                           "cos_month")}})
+    df = df.withColumns({f"{c}_lag_1": F.lag(c, 1).over(w) for c in ("ma_diff", "acceleration", "local_vs_global")})
     df = df.join(checked_broadcast(encodings), "county", "left")
     return df.withColumn("label", F.col("price_mean") - F.col("m1"))
 
@@ -112,33 +124,58 @@ def delta_features(spark: SparkSession, base: str) -> DataFrame:
     return delta_feature_table(weekly_panel_build(spark, base)).drop("price_mean")
 
 
-def _fit_change_model(panel: DataFrame, n_trees: int):
+@dataclass(frozen=True)
+class ChangeModel:
+    """Boosted trees for the transformed weekly change, with the county as a category."""
+
+    counties: StringIndexerModel
+    power: PowerFit
+    trees: GBTRegressionModel
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``predicted``, the price level: last week's plus the predicted change."""
+        return self.trees.transform(features).withColumn("predicted", F.col("m1") + self.power.inverse("prediction"))
+
+
+def packed(df: DataFrame, counties: StringIndexerModel) -> DataFrame:
+    return assemble(counties.transform(df), DELTA_FEATURES, categories=("county_index",))
+
+
+def fit_change_model(panel: DataFrame) -> tuple[ChangeModel, DataFrame]:
+    """The model and the feature rows of all weeks with their split.
+
+    A first fit leaves out the newest training weeks and stops when they are
+    predicted worse; the final one has as many trees and sees all training weeks.
+    """
     feats = delta_feature_table(panel)
     weeks = panel_holdout(panel)
+    counties = StringIndexer(inputCol="county", outputCol="county_index", stringOrderType="alphabetAsc",
+                             handleInvalid="keep").fit(panel.select("county"))
     # packed before the week join (a narrow join), checkpointed for the fit's passes
-    packed = assemble(feats.filter(F.col("label").isNotNull()), DELTA_FEATURES).select(
+    vectors = packed(feats.filter(F.col("label").isNotNull()), counties).select(
         "county", "week", "label", "m1", "price_mean", "features")
     checkpoint_root(panel.sparkSession)
-    rows = packed.join(checked_broadcast(weeks), "week").checkpoint(eager=True)
+    rows = vectors.join(checked_broadcast(weeks), "week").checkpoint(eager=True)
     train = rows.filter(F.col("split") == "train")
     power = fit_power(train.select("label"), "label")
-    train = train.withColumn("z", power.transform("label"))
-    model = fit_gbt(train, None, "z", weight="weight", max_iter=n_trees,
-                    step_size=0.03, max_depth=6, min_instances=30, subset="0.8", seed=42)
-    return model, power, rows
+    newest = train.agg(F.max("week")).first()[0]
+    train = train.withColumns({"z": power.transform("label"),
+                               "newest": F.col("week") > F.date_sub(F.lit(newest), 7 * VALIDATION_WEEKS)})
+    settings = dict(weight="weight", step_size=0.03, max_depth=6, min_instances=30, subset="0.8", seed=42,
+                    max_bins=max(32, len(counties.labels) + 1))
+    n_trees = fit_gbt(train, None, "z", max_iter=MOST_TREES, validation="newest", **settings).getNumTrees
+    return ChangeModel(counties, power, fit_gbt(train, None, "z", max_iter=n_trees, **settings)), rows
 
 
-def gbt_delta_fit(spark: SparkSession, base: str, n_trees: int = 20) -> DataFrame:
+def gbt_delta_fit(spark: SparkSession, base: str) -> DataFrame:
     """Held-out test rows with actual level and the predicted level
     (inverse-transformed change added to the previous week's level)."""
-    panel = weekly_panel_build(spark, base)
-    model, power, rows = _fit_change_model(panel, n_trees)
-    scored = model.transform(rows.filter(F.col("split") == "test"))
-    return scored.select("county", "week", F.col("price_mean").alias("actual"),
-                         (F.col("m1") + power.inverse("prediction")).alias("prediction"))
+    model, rows = fit_change_model(weekly_panel_build(spark, base))
+    return model.score(rows.filter(F.col("split") == "test")).select(
+        "county", "week", F.col("price_mean").alias("actual"), F.col("predicted").alias("prediction"))
 
 
-def change_forecast(panel: DataFrame, model, power, horizons: int = 2) -> DataFrame:
+def change_forecast(panel: DataFrame, model: ChangeModel, horizons: int = 2) -> DataFrame:
     """Advance every county one week per pass: features of the appended week,
     predicted change, level = previous level + change, clipped to history."""
     enc = county_encodings(panel, panel_holdout(panel))
@@ -151,12 +188,10 @@ def change_forecast(panel: DataFrame, model, power, horizons: int = 2) -> DataFr
         future = last.select("county", F.date_add("_l.week", 7).alias("week"),
                              F.lit(None).cast("double").alias("price_mean"),
                              F.col("_l.price_std").alias("price_std"))
-        frame = assemble(delta_feature_frame(ext.unionByName(future), enc), DELTA_FEATURES)
+        frame = packed(delta_feature_frame(ext.unionByName(future), enc), model.counties)
         frame = frame.select("county", "week", "m1", "price_std", "features").join(
             future.select("county", "week"), ["county", "week"])
-        scored = model.transform(frame)
-        level = F.col("m1") + power.inverse("prediction")
-        step = (scored.select("county", "week", level.alias("_level"), "price_std")
+        step = (model.score(frame).select("county", "week", F.col("predicted").alias("_level"), "price_std")
                 .join(bnd, "county", "left")
                 .select("county", "week", clip_col("_level", "lo", "hi").alias("prediction"),
                         "price_std", F.lit(h).alias("horizon"))).cache()
@@ -167,23 +202,24 @@ def change_forecast(panel: DataFrame, model, power, horizons: int = 2) -> DataFr
     return out
 
 
-def price_change_forecast(spark: SparkSession, base: str, n_trees: int = 20) -> DataFrame:
+def price_change_forecast(spark: SparkSession, base: str) -> DataFrame:
     panel = weekly_panel_build(spark, base).cache()
-    model, power, _ = _fit_change_model(panel, n_trees)
-    return change_forecast(panel, model, power)
+    return change_forecast(panel, fit_change_model(panel)[0])
 
 
-def run_price_change_forecast(spark: SparkSession, base: str, out_dir: str,
-                              n_trees: int = 20) -> dict:
+def change_model_metrics(model: ChangeModel, rows: DataFrame) -> DataFrame:
+    """Held-out errors of the model and, beside them, of the forecast that nothing changes."""
+    test = model.score(rows.filter(F.col("split") == "test"))
+    return metrics_frame(test, "price_mean", "predicted").withColumn("forecast", F.lit("model")).unionByName(
+        metrics_frame(test, "price_mean", "m1").withColumn("forecast", F.lit("no_change")))
+
+
+def run_price_change_forecast(spark: SparkSession, base: str, out_dir: str) -> dict:
     """Write test metrics and the export (anchor rows, then forecasts)."""
     panel = weekly_panel_build(spark, base).cache()
-    model, power, rows = _fit_change_model(panel, n_trees)
-    test = model.transform(rows.filter(F.col("split") == "test"))
-    test = test.select("county", F.col("price_mean").alias("actual"),
-                       (F.col("m1") + power.inverse("prediction")).alias("predicted"))
-    metrics = metrics_frame(test, "actual", "predicted")
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/change_model_metrics")
-    fc = change_forecast(panel, model, power)
+    model, rows = fit_change_model(panel)
+    change_model_metrics(model, rows).write.mode("overwrite").parquet(f"{out_dir}/change_model_metrics")
+    fc = change_forecast(panel, model)
     targets = checked_broadcast(template_counties(read_table(spark, base, "export_template")))
     anchor = (trade_quote_ingest(spark, base).filter(F.col("commodity_classification") == TRADE_CLASS)
               .groupBy("county", "week").agg(F.avg("price_kg").alias("prediction"))
@@ -197,7 +233,8 @@ def run_price_change_forecast(spark: SparkSession, base: str, out_dir: str,
     export = ordered.select(pos.alias("position"), "ID", "Target_RMSE", "Target_MAE")
     (export.orderBy("position").drop("position").coalesce(1).write.mode("overwrite")
      .option("header", True).csv(f"{out_dir}/export"))
-    return metrics.first().asDict()
+    metrics = spark.read.parquet(f"{out_dir}/change_model_metrics")
+    return {r["forecast"]: r.asDict() for r in metrics.collect()}
 
 
 def _level_split(spark: SparkSession, base: str, grain: str):
