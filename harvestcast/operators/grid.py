@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestcast.session import checkpoint_root
@@ -32,12 +32,16 @@ def grid_observed_weeks(values: DataFrame, group: Sequence[str], key: str, week:
 
 
 def grid_calendar(values: DataFrame, keys: Sequence[str], week: str) -> DataFrame:
-    """Every Monday from each series' first to its last week, left-joined to
-    ``values``; ``observed`` marks weeks with a row."""
+    """Every Monday from each series' first to its last week, with its values
+    where reported and nulls elsewhere; ``observed`` marks reported weeks.
+
+    Each row brings the missing Mondays up to the series' next row, so
+    ``values`` is read once and joined with nothing.
+    """
     keys = list(keys)
-    span = values.groupBy(*keys).agg(F.min(week).alias("_lo"), F.max(week).alias("_hi"))
-    cells = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS")))
-                        .alias(week))
-    tagged = values.withColumn("observed", F.lit(True))
-    return (cells.join(tagged, [*keys, week], "left")
-            .withColumn("observed", F.coalesce("observed", F.lit(False))))
+    following = F.date_sub(F.lead(week).over(Window.partitionBy(*keys).orderBy(week)), 7)
+    mondays = F.sequence(week, F.greatest(week, "_until"), F.expr("INTERVAL 7 DAYS"))
+    rows = values.withColumn("_until", following).select("*", F.posexplode(mondays).alias("_gap", "_monday"))
+    observed = F.col("_gap") == 0
+    rest = [F.when(observed, F.col(c)).alias(c) for c in values.columns if c not in (*keys, week)]
+    return rows.select(*keys, F.col("_monday").alias(week), *rest, observed.alias("observed"))

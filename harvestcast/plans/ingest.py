@@ -99,7 +99,7 @@ def run_survey_ingest(spark: SparkSession, base: str, out_dir: str) -> dict:
                                read_table(spark, base, "market_sites"))
     tagged = tagged.persist(StorageLevel.DISK_ONLY)
     try:
-        clean_columns(tagged).write.mode("overwrite").partitionBy("week").parquet(
+        clean_columns(tagged).hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(
             f"{out_dir}/observations")
         cols = SCHEMAS["price_quotes"].fieldNames()
         (tagged.filter(F.col("reason").isNotNull()).select(*cols, "copies", "reason")

@@ -74,7 +74,7 @@ def all_series_panel(spark: SparkSession, base: str) -> DataFrame:
 
 def run_all_series_panel(spark: SparkSession, base: str, out_dir: str) -> None:
     """Write the multi-commodity panel partitioned by commodity."""
-    (all_series_panel(spark, base).repartition("commodity").write.mode("overwrite")
+    (all_series_panel(spark, base).hint("rebalance", "commodity").write.mode("overwrite")
      .partitionBy("commodity").parquet(f"{out_dir}/all_series_panel"))
 
 

@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not root:
         # unset (a local session): fall back to a folder beside the warehouse
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")

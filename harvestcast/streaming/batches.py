@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestcast.operators.joins import checked_broadcast
 from harvestcast.plans.ingest import CLEAN_SURVEY_SQL, clean_columns, tag_survey_quotes
 from harvestcast.session import scratch_path
 from harvestcast.sources.tables import SCHEMAS, read_table, utc_date
@@ -44,14 +45,14 @@ def merge_batch(spark: SparkSession, quotes: DataFrame, county_points: DataFrame
                 market_sites: DataFrame, store: str, batch_ids: list[int]) -> None:
     raw_cols = SCHEMAS["price_quotes"].fieldNames()
     tagged = tag_survey_quotes(quotes, county_points, market_sites).withColumn(
-        "row_key", F.xxhash64(*raw_cols))
+        "row_key", F.sha2(F.to_json(F.struct(*[F.col(c).cast("string") for c in raw_cols])), 256))
     clean = clean_columns(tagged, ("row_key",)).persist()
     try:
         if not clean.isEmpty():
             clean.write.mode("append").partitionBy("week").parquet(f"{store}/observations")
-            touched = F.broadcast(clean.select(*KEYS).distinct())
+            touched = checked_broadcast(clean.select(*KEYS).distinct())
             log = spark.read.parquet(f"{store}/observations").join(
-                F.broadcast(clean.select("week").distinct()), "week")
+                checked_broadcast(clean.select("week").distinct()), "week")
             # null classifications are a group of their own: match keys null-safely
             rows = log.join(touched, [log[k].eqNullSafe(touched[k]) for k in KEYS], "left_semi")
             upsert(spark, weekly_stats(rows), f"{store}/weekly_stats", KEYS, "week")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import week_start
+from harvestcast.operators.joins import checked_broadcast
 from harvestcast.sources.tables import SCHEMAS
 from harvestcast.streaming.upsert import upsert
 
@@ -51,8 +52,10 @@ def run_trade_stream(spark: SparkSession, landing: str, checkpoint: str, log_pat
             if batch.isEmpty():
                 return
             batch.write.mode("append").partitionBy("week").parquet(log_path)
-            touched = F.broadcast(batch.select(*KEYS).distinct())
-            log = session.read.parquet(log_path)
+            touched = checked_broadcast(batch.select(*KEYS).distinct())
+            # the plain join on week skips the log's other partitions
+            log = session.read.parquet(log_path).join(
+                checked_broadcast(batch.select("week").distinct()), "week")
             # null classes form their own group: match them with a null-safe join
             cond = [log[k].eqNullSafe(touched[k]) for k in KEYS]
             rows = log.join(touched, cond, "left_semi")

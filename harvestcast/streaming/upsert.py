@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from harvestcast.operators.joins import checked_broadcast
 from harvestcast.session import checkpoint_root
 
 
@@ -35,14 +35,14 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     if existing is None:
         merged = updates
     else:
-        touched = F.broadcast(updates.select(partition).distinct())
+        touched = checked_broadcast(updates.select(partition).distinct())
         current = existing.join(touched, partition)
         upd = updates.select(*keys)
         # null-safe key match: a null key value is a group of its own
         cond = [current[k].eqNullSafe(upd[k]) for k in keys]
         kept = current.join(upd, cond, "left_anti")
         merged = kept.unionByName(updates.select(*existing.columns)).checkpoint(eager=True)
-    (merged.repartition(partition).write.mode("overwrite")
+    (merged.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 

@@ -107,3 +107,22 @@ def test_level_model_beats_the_training_mean_on_held_out_weeks(spark, sf001):
     model_mae = float(np.abs(test["label"] - test["prediction"]).mean())
     mean_mae = float(np.abs(test["label"] - mean).mean())
     assert model_mae < mean_mae
+
+
+def test_change_features_come_from_earlier_weeks_only(spark):
+    """Another price in the last week changes that week's label and no feature."""
+    from harvestcast.plans.models import DELTA_FEATURES, delta_feature_table
+
+    def last_rows(last_price):
+        rows = [(c, dt.date(2024, 1, 1) + dt.timedelta(weeks=w), last_price if w == 24 else 50.0 + (w * k) % 7, 1.0 + w % 3)
+                for k, c in ((3, "A"), (5, "B")) for w in range(25)]
+        panel = spark.createDataFrame(rows, "county string, week date, price_mean double, price_std double")
+        table = delta_feature_table(panel).filter("week = '2024-06-17'").orderBy("county")
+        return table.select(DELTA_FEATURES).collect(), [r["label"] for r in table.collect()]
+
+    features, labels = last_rows(60.0)
+    others, other_labels = last_rows(90.0)
+    assert len(features) == 2 and features == others
+    assert [b - a for a, b in zip(labels, other_labels)] == [30.0, 30.0]
+    first = features[0].asDict()
+    assert first["pct_1"] == first["m1"] / first["m2"] - 1
