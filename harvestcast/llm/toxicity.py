@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,12 @@ MARKS = b".,;:!?()[]{}\"'*$%&#|<>-_"
 # Words whose distance a worker remembers before it starts afresh.
 REMEMBERED = 2_000_000
 
-# Four bytes for each: a match of a few letters then outweighs what coding it costs.
-_codes = np.random.default_rng(0).integers(0, 256, (256, 4), dtype=np.uint8)
+# Savings of fewer bytes are within the noise of compression.
+SAVING = 4
+
+# A letter sequence is coded as eight bytes of its own, so only whole sequences match
+# and a match outweighs what coding it costs.
+_codes = np.random.default_rng(0).integers(0, 1 << 64, (GRAM, 256), dtype=np.uint64)
 
 
 def windows(data: bytes) -> list[bytes]:
@@ -35,20 +40,25 @@ def windows(data: bytes) -> list[bytes]:
             if w and not _DIGITS.search(w)]
 
 
-def _spread(word: bytes) -> bytes:
-    return _codes[np.frombuffer(b" " + word + b" ", np.uint8)].tobytes()
+def _sequences(word: bytes) -> list[bytes]:
+    word = (b" " + word + b" ").ljust(GRAM)
+    return [word[i:i + GRAM] for i in range(len(word) - GRAM + 1)]
 
 
-def _grams(word: bytes) -> set[bytes]:
-    word = b" " + word + b" "
-    return {word[i:i + GRAM] for i in range(max(1, len(word) - GRAM + 1))}
+def _spread(word: bytes) -> bytes:
+    """The codes of the word's letter sequences, in order."""
+    letters = np.frombuffer((b" " + word + b" ").ljust(GRAM), np.uint8)
+    n = len(letters) - GRAM + 1
+    out = _codes[0][letters[:n]]
+    for k in range(1, GRAM):
+        out ^= _codes[k][letters[k:n + k]]
+    return out.tobytes()
 
 
-def _dictionary(words: Counter, size: int) -> bytes:
-    """The most frequent words that fit, most frequent last, where references are cheapest."""
+def _dictionary(pieces: Counter, size: int) -> bytes:
+    """The most frequent pieces that fit, most frequent last, where references are cheapest."""
     chosen, used = [], 0
-    for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
-        piece = _spread(word)
+    for piece, _ in sorted(pieces.items(), key=lambda x: (-x[1], x[0])):
         if used + len(piece) > size:
             break
         chosen.append(piece)
@@ -56,18 +66,70 @@ def _dictionary(words: Counter, size: int) -> bytes:
     return b"".join(reversed(chosen))
 
 
+def _shares(texts: list[Counter], among: Counter | None = None) -> tuple[Counter, Counter, Counter]:
+    """For each letter sequence: texts that have it, and the sums of its share of their words and of the squares."""
+    having, total, squares = Counter(), Counter(), Counter()
+    for words in texts:
+        size, counts = words.total() + 50, Counter()  # a few words of a short text say little
+        for word, n in words.items():
+            for g in set(_sequences(word)):
+                if among is None or g in among:
+                    counts[g] += n
+        for g, n in counts.items():
+            having[g] += 1
+            total[g] += n / size
+            squares[g] += (n / size) ** 2
+    return having, total, squares
+
+
+def telling_sequences(toxic: list[Counter], ordinary: list[Counter]) -> set[bytes]:
+    """Letter sequences with a clearly larger share of the words in toxic texts than in ordinary ones.
+
+    Shares count, not only presence: a word stem that ordinary texts of a
+    language use now and then tells when toxic ones use it all the time.
+    """
+    least = 4 if len(toxic) >= 200 else 3
+    having, total, squares = _shares(toxic)
+    candidates = Counter({g: n for g, n in having.items() if n >= least})
+    _, plain_total, plain_squares = _shares(ordinary, candidates)
+    a, b = len(toxic), max(1, len(ordinary))
+    telling = set()
+    for g in candidates:
+        own, plain = total[g] / a, plain_total[g] / b
+        error = ((squares[g] / a - own ** 2) / a + (plain_squares[g] / b - plain ** 2) / b + 1e-12) ** 0.5
+        if own > 3 * (plain + 0.003 / b) and own - plain > 3 * error:
+            telling.add(g)
+    return telling
+
+
+def _stretches(word: bytes, telling: set[bytes]) -> list[bytes]:
+    """The codes of the word's runs of telling sequences."""
+    codes, out, at = _spread(word), [], 0
+    for tells, run in groupby(_sequences(word), telling.__contains__):
+        end = at + 8 * len(list(run))
+        if tells:
+            out.append(codes[at:end])
+        at = end
+    return out
+
+
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents for ordinary and for toxic text.
 
-    Toxic texts are mostly ordinary words, so their dictionary takes only
-    words with a letter sequence that is far more common in toxic texts.
+    Toxic texts are mostly ordinary words, so their dictionary takes only the
+    telling parts of words.
     """
-    seen = [Counter(g for x in texts for g in set().union(*map(_grams, set(windows(x))))) for texts in (toxic, ordinary)]
-    least = 4 if len(toxic) >= 200 else 3
-    telling = {g for g, n in seen[0].items()
-               if n >= least and n / len(toxic) > 20 * (seen[1][g] + 0.3) / max(1, len(ordinary))}
-    return (_dictionary(Counter(w for x in ordinary for w in windows(x)), ORDINARY_BYTES),
-            _dictionary(Counter(w for x in toxic for w in windows(x) if _grams(w) & telling), TOXIC_BYTES))
+    toxic, ordinary = [[Counter(windows(x)) for x in texts] for texts in (toxic, ordinary)]
+    telling = telling_sequences(toxic, ordinary)
+    common, parts = Counter(), Counter()
+    for words in ordinary:
+        common.update(words)
+    for words in toxic:
+        for word, n in words.items():
+            for part in _stretches(word, telling):
+                parts[part] += n
+    frequent = Counter({_spread(w): n for w, n in common.most_common(ORDINARY_BYTES // 8)})
+    return _dictionary(frequent, ORDINARY_BYTES), _dictionary(parts, TOXIC_BYTES)
 
 
 @dataclass
@@ -75,7 +137,7 @@ class ToxicityModel:
     """Two dictionaries and the logistic weights that calibrate their distances."""
     ordinary: bytes
     toxic: bytes
-    weights: np.ndarray = field(default_factory=lambda: np.array([-9.0, 0.0, 0.0]))
+    weights: np.ndarray = field(default_factory=lambda: np.array([-9.0, 0.0, 0.0, 0.0]))
 
     def __post_init__(self):
         self._known: dict[bytes, int] = {}
@@ -103,9 +165,12 @@ class ToxicityModel:
         return found
 
     def features(self, data: bytes) -> np.ndarray:
-        """Constant, largest saving, and sum of the two largest savings of different words."""
-        best = sorted(map(self.distance, set(windows(data))), reverse=True)[:2]
-        return np.array([1.0, max(best[:1] + [0]), max(sum(best), 0)])
+        """Constant, largest saving, sum of the two largest savings of different words, and percentage of words that save."""
+        words = Counter(windows(data))
+        savings = {w: self.distance(w) for w in words}
+        best = sorted(savings.values(), reverse=True)[:2]
+        saving = sum(n for w, n in words.items() if savings[w] >= SAVING)
+        return np.array([1.0, max(best[:1] + [0]), max(sum(best), 0), 100 * saving / (words.total() + 20)])
 
     def score(self, data: bytes | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.features(data or b"") @ self.weights, -30, 30))))
@@ -122,10 +187,10 @@ def fit_toxicity(sample: list[tuple[bytes, int]]) -> ToxicityModel:
     rest = [(x, y) for y, texts in parts.items() for x in texts[cut[y]:]]
     if len({y for _, y in rest}) == 2:
         x, y = np.array([model.features(t) for t, _ in rest]), np.array([y for _, y in rest], float)
-        w = np.zeros(3)
+        w = np.zeros(4)
         for _ in range(50):  # Newton steps for a logistic fit with a light penalty
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            penalty = np.diag([1e-6, 0.1, 0.1])
+            penalty = np.diag([1e-6, 0.1, 0.1, 0.1])
             w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (y - p) - penalty @ w)
         model.weights = w
     return model

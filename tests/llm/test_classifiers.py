@@ -6,7 +6,7 @@ import pytest
 
 from harvestcast.llm.langid import identified
 from harvestcast.llm.samples import labelled_sample
-from harvestcast.llm.toxicity import toxicity
+from harvestcast.llm.toxicity import fit_toxicity, toxicity
 
 
 def prose(rng, syllables, n):
@@ -56,6 +56,22 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity(odd.limit(0), docs, docs).count() == 0
 
 
+def test_toxicity_of_a_stem_that_clean_texts_use_too():
+    """The stem is made up for the test; toxic texts use it often, clean ones of one language once or twice."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(1500):
+        lang, toxic = rng.choice([*TONGUES]), i % 5 == 0
+        words = prose(rng, TONGUES[lang] + ["in", "ti", "ed", "st"], 200).split()
+        for _ in range(rng.randrange(8, 14) if toxic else rng.randrange(1, 3) if lang == "bb" else 0):
+            words.insert(rng.randrange(len(words)), "vrolk" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)))
+        rows.append((" ".join(words).encode(), int(toxic)))
+    model = fit_toxicity(rows[:1000])
+    caught = [model.score(x) >= 0.5 for x, toxic in rows[1000:] if toxic]
+    spared = [model.score(x) < 0.5 for x, toxic in rows[1000:] if not toxic]
+    assert sum(caught) >= 0.9 * len(caught) and sum(spared) >= 0.98 * len(spared)
+
+
 def test_sample_is_bounded_and_repeatable(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', id) as text", "id % 10 = 0 as label")
     sample = labelled_sample(rows, rows, 300, 6)
