@@ -149,11 +149,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(more, pa.list_(CANDIDATE_TYPE))], ["doc_id", "base", "candidates"])
 
 
-# How often a labeler votes 1 on personal data and on other spans, before any votes are seen.
-EXPECTED = {"format": (0.9, 0.5), "check": (0.99, 0.1), "known": (0.9, 0.5), "words": (0.9, 0.3), "edges": (0.95, 0.5)}
-# Weight of these expectations against the votes.  Where most labelers always agree, the
-# votes alone would let them outvote a failed checksum.
-PRIOR = 2.0
+# How often a labeler votes 1 on personal data and on other spans before any votes are seen, and
+# the weight of that against all votes.  Checksums and ranges are known best: where the
+# other labelers always agree, these must not be outvoted.
+EXPECTED = {"format": (0.9, 0.5, 0.1), "check": (0.99, 0.1, 5.0), "known": (0.9, 0.5, 0.1),
+            "words": (0.9, 0.3, 0.1), "edges": (0.95, 0.5, 0.1)}
+SHARE_PRIOR = 1.0  # weight of an even split between the two classes, against all votes
 
 
 def estimated(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -162,9 +163,9 @@ def estimated(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
     Expectation-maximisation for two classes in which the labelers err
     independently.  Labelers without an opinion don't count.
     """
-    yes = np.array([EXPECTED[x] for x in LABELERS])
+    expected = np.array([EXPECTED[x] for x in LABELERS])
+    yes, weight = expected[:, :2], expected[:, 2] * counts.sum()
     rate, share, cast = yes.copy(), 0.5, patterns != 0
-    weight = PRIOR * counts.sum()
     for _ in range(rounds):
         # log odds of the two classes from every vote
         agree = np.log(rate[:, 0] / rate[:, 1])
@@ -174,7 +175,7 @@ def estimated(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
         for k, own in enumerate((p * counts, (1 - p) * counts)):
             rate[:, k] = ((own @ (patterns > 0)) + weight * yes[:, k]) / (own @ cast + weight)
         rate = np.clip(rate, 1e-4, 1 - 1e-4)
-        share = float(np.clip((p @ counts + weight / 2) / (counts.sum() + weight), 1e-4, 1 - 1e-4))
+        share = (p @ counts / counts.sum() + SHARE_PRIOR / 2) / (1 + SHARE_PRIOR)
     return p
 
 

@@ -18,6 +18,7 @@ from harvestcast.llm.common import read, written
 INNER_STEPS = 3
 MORE_PAIRS = 12
 MOST_STEPS = 200
+GATHERED = 8
 # A residual of this many rounding errors of the largest eigenvalue counts as zero.
 ROUNDING = 32 * np.finfo(float).eps
 
@@ -44,21 +45,39 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
 
 
-def _summed(rows: DataFrame, partial: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of `partial` over all rows: each task adds up its own, Spark adds the tasks' entries."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(rows: DataFrame, partial: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of `partial` over all rows.
+
+    Each task adds up its own rows and hands on one row of sums; a few tasks add
+    those, so that the driver gets GATHERED rows, whatever the table's size.
+    Sums travel as text, which keeps doubles and long whole numbers exact.
+    """
+    def add(batches: Iterator[pa.RecordBatch], read_batch: Callable[[pa.RecordBatch], np.ndarray]):
         total = None
         for batch in batches:
             if len(batch):
-                part = partial(_matrix(batch)).ravel()
+                part = read_batch(batch)
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "v"])
+            yield pa.RecordBatch.from_arrays([pa.array([[str(v) for v in total.tolist()]])], ["sums"])
+
+    def own(batch: pa.RecordBatch) -> np.ndarray:
+        part = partial(_matrix(batch)).ravel()
+        return part if part.dtype == float else part.astype(object)
+
+    def handed(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(_numbers(x) for x in batch.column("sums").to_pylist())
+
+    sums = rows.select("x").mapInArrow(lambda b: add(b, own), "sums array<string>")
+    few = sums.repartition(GATHERED).mapInArrow(lambda b: add(b, handed), "sums array<string>").collect()
+    return sum(_numbers(r["sums"]) for r in few)
+
 
-    parts = rows.select("x").mapInArrow(add, f"i long, v {kind}")
-    exact = F.sum(F.col("v").cast("decimal(38,0)")) if kind == "long" else F.sum("v")
-    found = parts.groupBy("i").agg(exact.alias("v")).orderBy("i").collect()
-    return np.array([r["v"] for r in found], dtype=object if kind == "long" else float)
+def _numbers(texts: list[str]) -> np.ndarray:
+    """Whole numbers of any size, or doubles if one of the texts is no whole number."""
+    if all(t.lstrip("-").isdigit() for t in texts):
+        return np.array([int(t) for t in texts], dtype=object)
+    return np.array([float(t) for t in texts])
 
 
 def _orthonormal(new: np.ndarray, *bases: np.ndarray) -> np.ndarray:
@@ -182,8 +201,7 @@ def whitened(vectors: DataFrame, k: int = 4, scale: float = 256.0) -> DataFrame:
     rows = whole_vectors(vectors, scale)
     fit = written(rows.select("x").distinct(), "whitening-fit")
     n = fit.count()
-    sums = _summed(fit, lambda x: x.sum(axis=0), "long") if n else np.array([], dtype=object)
-    sums = np.array([int(v) for v in sums], dtype=object)
+    sums = _summed(fit, lambda x: x.sum(axis=0)) if n else np.array([], dtype=object)
     whole, rest = np.array([divmod(int(v), n) for v in sums], dtype=object).reshape(-1, 2).T
     # x - S/n without losing digits: whole numbers first, then the fraction
     whole, fraction = whole.astype(np.int64), np.array([int(r) / n for r in rest], dtype=float)

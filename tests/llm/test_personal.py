@@ -57,7 +57,7 @@ def test_estimation_trusts_labelers_that_agree():
     votes = np.array([np.where(draw.random(len(truth)) < r, truth, ~truth) for r in right]).T * 2 - 1
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     p = estimated(patterns, counts.astype(float))
-    assert ((p[which.ravel()] > 0.5) == truth).mean() > 0.95
+    assert ((p[which.ravel()] > 0.5) == truth).mean() > 0.96
 
 
 def test_new_spans_touch_no_taken_one():
