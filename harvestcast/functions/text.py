@@ -28,6 +28,9 @@ def match_key(c) -> Column:
     return F.lower(strip_ws(c))
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def nan_to_null(c) -> Column:
     c = _col(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
@@ -43,10 +46,11 @@ def finite_or_null(c) -> Column:
 def parse_number(c) -> Column:
     """Price text to a double: trimmed, thousands commas removed; junk is null.
 
-    '-', empty text, 'NaN' and infinities all become null.
+    '-', empty text, 'NaN' and infinities all become null, as do numbers with a
+    type letter ('45d'), which a plain cast would take.
     """
     txt = F.replace(strip_ws(c), F.lit(","), F.lit(""))
-    return finite_or_null(txt.try_cast("double"))
+    return finite_or_null(F.when(txt.rlike(NUMBER), txt.try_cast("double")))
 
 
 def positive_or_null(c) -> Column:

@@ -74,7 +74,7 @@ class _PageParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         cls = a.get("class") or ""
-        if PAGINAT_RE.search(cls):
+        if tag in ("ul", "div") and PAGINAT_RE.search(cls):
             self.pagination_count += 1
         if tag == "a" and "href" in a:
             href = a.get("href") or ""

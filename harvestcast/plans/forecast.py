@@ -118,17 +118,22 @@ def template_counties(template: DataFrame) -> DataFrame:
     return template.select(F.regexp_extract("ID", r"^(.*)_Week_\d+$", 1).alias("county")).distinct()
 
 
-def export_with_actuals(spark: SparkSession, base: str, anchor_weeks: int = 6) -> DataFrame:
-    """The anchor window (latest observed trade prices of each target county,
-    unrounded) followed by the formatted forecasts, with a 0-based position."""
+def anchor_prices(spark: SparkSession, base: str, anchor_weeks: int = 6) -> DataFrame:
+    """The latest weekly trade prices of each target county: county, week, prediction (the observed price)."""
     targets = checked_broadcast(template_counties(read_table(spark, base, "export_template")))
     trade = (trade_quote_ingest(spark, base)
              .filter(F.col("commodity_classification") == TRADE_CLASS)
              .groupBy("county", "week").agg(F.avg("price_kg").alias("prediction"))
              .join(targets, "county"))
-    recent = trade.withColumn("_r", F.row_number().over(
-        Window.partitionBy("county").orderBy(F.col("week").desc()))).filter(F.col("_r") <= anchor_weeks)
-    observed = export_rows(recent.withColumn("county", F.col("county")), places=None).withColumns(
+    newest = F.row_number().over(Window.partitionBy("county").orderBy(F.col("week").desc()))
+    return trade.withColumn("_r", newest).filter(F.col("_r") <= anchor_weeks).drop("_r")
+
+
+def export_with_actuals(spark: SparkSession, base: str, anchor_weeks: int = 6) -> DataFrame:
+    """The anchor window (latest observed trade prices of each target county,
+    unrounded) followed by the formatted forecasts, with a 0-based position."""
+    targets = checked_broadcast(template_counties(read_table(spark, base, "export_template")))
+    observed = export_rows(anchor_prices(spark, base, anchor_weeks), places=None).withColumns(
         {"_part": F.lit(0), "_county": F.regexp_extract("ID", r"^(.*)_Week_\d+$", 1)})
     fc = (forecast_delta_clipped(spark, base).join(targets, "county"))
     forecasts = export_rows(fc).withColumns(
@@ -158,10 +163,16 @@ def template_merge(spark: SparkSession, base: str, skip: int = 10) -> DataFrame:
     return both.select(pos.cast("int").alias("position"), "ID", "Target_RMSE", "Target_MAE")
 
 
-def write_export_csv(df: DataFrame, path: str) -> None:
-    """One CSV file with header ID, Target_RMSE, Target_MAE, in position order."""
-    (df.orderBy("position").select("ID", "Target_RMSE", "Target_MAE").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+def write_export_csv(df: DataFrame, path: str, index: bool = False) -> None:
+    """One CSV file with header ID, Target_RMSE, Target_MAE, in position order.
+
+    With ``index``, the position comes first, in a column without a name.
+    """
+    columns = ["ID", "Target_RMSE", "Target_MAE"]
+    if index:
+        columns = [F.col("position").alias(""), *columns]
+    (df.orderBy("position").select(*columns).coalesce(1)
+     .write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path))
 
 
 _PANEL = f"p AS ({COUNTY_PANEL_SQL})"

@@ -1,8 +1,9 @@
 """Model jobs: encodings, feature tables, fits, held-out accuracy, forecasts.
 
 * price-change model: boosted trees on leakage-free features of the filled
-  county panel, label = Yeo-Johnson-transformed weekly change, recency
-  weights; forecasts advance all counties one horizon per pass.
+  county panel.  The change is counted from the median of the latest reported
+  prices, so that a mistyped price neither starts a forecast nor sets a leaf;
+  forecasts advance all counties one horizon per pass.
 * price-level model: boosted trees on lagged grain statistics.
 * two-source model: pooled elastic net from survey features to trade price,
   then a recursive forecast with predictions fed back as survey lags.
@@ -10,11 +11,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import calendar_columns
@@ -70,36 +72,55 @@ DELTA_FEATURES = ["m1", "m2", "m3", "s1", "s2", "s3", "lag_7", "lag_14", "gm1",
                   "cv_global", "ma_global_local_cross"]
 # Newest training weeks that decide how many trees the change model gets.
 VALIDATION_WEEKS = 12
-MOST_TREES = 3000
+MOST_TREES = 40
+# Changes beyond these quantiles of the training weeks count as the quantile itself.
+LIMITS = (0.01, 0.99)
 
 
-def delta_feature_frame(panel: DataFrame, encodings: DataFrame) -> DataFrame:
+def recent_level(panel: DataFrame, keys: list[str], weeks: int = 26, latest: int = 3) -> Column:
+    """Median of the ``latest`` newest prices reported within ``weeks`` rows before a row.
+
+    Filled gaps don't count: they repeat earlier prices, mistyped ones included.
+    """
+    price = F.col("price_mean")
+    if "fill_source" in panel.columns:
+        price = F.when(F.col("fill_source").isin("observed", "forecast"), price)
+    seen = F.collect_list(price).over(W.win(keys, "week").rowsBetween(-weeks, -1))
+    newest = F.sort_array(F.slice(seen, F.greatest(F.size(seen) - latest + 1, F.lit(1)), latest))
+    n = F.size(newest)
+    middle = (F.get(newest, F.floor((n - 1) / 2).cast("int")) + F.get(newest, F.floor(n / 2).cast("int"))) / 2
+    return F.when(n > 0, middle)
+
+
+def delta_feature_frame(panel: DataFrame, encodings: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Price-change features where every value comes from earlier rows.
 
     Surge flags and jump volatility are computed on current rows and then
-    lagged one row, so the label (this week's change) never leaks in.
+    lagged one row, so the label (this week's change) never leaks in.  With
+    ``group`` columns, ``panel`` holds one panel per group and none sees another.
     """
-    w = W.win(KEYS, "week")
-    nat = panel.groupBy("week").agg(F.avg("price_mean").alias("_gm"), F.avg("price_std").alias("_gs"))
+    keys, by_week = [*group, "county"], [*group, "week"]
+    w = W.win(keys, "week")
+    nat = panel.groupBy(by_week).agg(F.avg("price_mean").alias("_gm"), F.avg("price_std").alias("_gs"))
     # one row per week: the national series is small enough for one ordered window
-    nw = Window.orderBy("week")
-    nat = nat.select("week", *[F.lag("_gm", k).over(nw).alias(f"gm{k}") for k in (1, 2, 3)],
+    nw = Window.partitionBy(*group).orderBy("week")
+    nat = nat.select(*by_week, *[F.lag("_gm", k).over(nw).alias(f"gm{k}") for k in (1, 2, 3)],
                      *[F.lag("_gs", k).over(nw).alias(f"gs{k}") for k in (1, 2, 3)])
     df = panel.withColumns({
         **{f"m{k}": F.lag("price_mean", k).over(w) for k in (1, 2, 3)},
         **{f"s{k}": F.lag("price_std", k).over(w) for k in (1, 2, 3)},
         "_m5": F.lag("price_mean", 5).over(w), "lag_7": F.lag("price_mean", 7).over(w), "lag_14": F.lag("price_mean", 14).over(w),
-        "_jump": W.jump("price_mean", KEYS, "week"), "_rn": F.row_number().over(w)})
-    df = df.withColumn("_jstd", W.rolling_std("_jump", KEYS, "week", 12, 4))
+        "_jump": W.jump("price_mean", keys, "week"), "start": recent_level(panel, keys), "_rn": F.row_number().over(w)})
+    df = df.withColumn("_jstd", W.rolling_std("_jump", keys, "week", 12, 4))
     df = df.withColumn("_surge", F.when(F.abs("_jump") > 2 * F.col("_jstd"), 1).otherwise(0))
-    df = df.withColumn("_since", W.rows_since_flag("_surge", KEYS, "week"))
+    df = df.withColumn("_since", W.rows_since_flag("_surge", keys, "week"))
     df = df.withColumns({
         "surge_lag_1": F.lag("_surge", 1).over(w),
         "weeks_since_surge_lag_1": F.lag("_since", 1).over(w),
         "jump_std_lag_1": F.lag("_jstd", 1).over(w),
         "volatility_spike": F.when(F.col("s1") > 1.3 * F.col("s2"), 1).otherwise(0),
-        "_lo": W.rolling_min("m1", KEYS, "week", 3), "_hi": W.rolling_max("m1", KEYS, "week", 3)})
-    df = df.join(checked_broadcast(nat), "week", "left")
+        "_lo": W.rolling_min("m1", keys, "week", 3), "_hi": W.rolling_max("m1", keys, "week", 3)})
+    df = df.withColumn("start", F.coalesce("start", "m1")).join(checked_broadcast(nat), by_week, "left")
     feats = derived("m1", "m2", "m3", "s1", "s3", F.lit(None).cast("double"),
                     F.lit(None).cast("double"), "gm1", "gs1", "_lo", "_hi")
     feats = {k: v for k, v in feats.items() if k not in ("price_retail_ratio", "retail_trend")}
@@ -112,16 +133,16 @@ def delta_feature_frame(panel: DataFrame, encodings: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col("price_mean") - F.col("m1"))
 
 
-def delta_feature_table(panel: DataFrame, warmup: int = 14) -> DataFrame:
-    enc = county_encodings(panel, panel_holdout(panel))
+def delta_feature_table(panel: DataFrame, warmup: int = 14, encodings: DataFrame | None = None) -> DataFrame:
+    enc = encodings or county_encodings(panel, panel_holdout(panel))
     df = delta_feature_frame(panel, enc).filter(F.col("_rn") > warmup)
     fixed = ["label", "m1", "m2", "m3", "lag_7", "lag_14", "gm1", "county_mean", "county_share"]
     rest = [c for c in DELTA_FEATURES if c not in fixed]
-    return df.select("county", "week", *fixed, *rest, "price_mean")
+    return df.select("county", "week", *fixed, *rest, "price_mean", "start")
 
 
 def delta_features(spark: SparkSession, base: str) -> DataFrame:
-    return delta_feature_table(weekly_panel_build(spark, base)).drop("price_mean")
+    return delta_feature_table(weekly_panel_build(spark, base)).drop("price_mean", "start")
 
 
 @dataclass(frozen=True)
@@ -129,75 +150,82 @@ class ChangeModel:
     """Boosted trees for the transformed weekly change, with the county as a category."""
 
     counties: StringIndexerModel
+    encodings: DataFrame
     power: PowerFit
     trees: GBTRegressionModel
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add ``predicted``, the price level: last week's plus the predicted change."""
-        return self.trees.transform(features).withColumn("predicted", F.col("m1") + self.power.inverse("prediction"))
+        """Add ``predicted``, the price level: the latest prices' median plus the predicted change from it."""
+        return self.trees.transform(features).withColumn("predicted", F.col("start") + self.power.inverse("prediction"))
 
 
 def packed(df: DataFrame, counties: StringIndexerModel) -> DataFrame:
-    return assemble(counties.transform(df), DELTA_FEATURES, categories=("county_index",))
+    return assemble(counties.transform(df.withColumn("start_gap", F.col("start") - F.col("m1"))),
+                    [*DELTA_FEATURES, "start_gap"], categories=("county_index",))
 
 
-def fit_change_model(panel: DataFrame) -> tuple[ChangeModel, DataFrame]:
+def fit_change_model(panel: DataFrame, test_weeks: int = 2) -> tuple[ChangeModel, DataFrame]:
     """The model and the feature rows of all weeks with their split.
 
-    A first fit leaves out the newest training weeks and stops when they are
-    predicted worse; the final one has as many trees and sees all training weeks.
+    The trees start from the median of the latest prices and learn what is
+    added to it, held within ``LIMITS`` so that no single jump sets a leaf.
+    A first fit leaves out the newest training weeks and tells how many trees
+    predict them best; the final one has as many and sees all training weeks.
     """
-    feats = delta_feature_table(panel)
-    weeks = panel_holdout(panel)
+    checkpoint_root(panel.sparkSession)
+    weeks = panel_holdout(panel, test_weeks)
+    encodings = county_encodings(panel, weeks).checkpoint()
+    feats = delta_feature_table(panel, encodings=encodings)
     counties = StringIndexer(inputCol="county", outputCol="county_index", stringOrderType="alphabetAsc",
-                             handleInvalid="keep").fit(panel.select("county"))
+                             handleInvalid="keep").fit(encodings.select("county"))
     # packed before the week join (a narrow join), checkpointed for the fit's passes
     vectors = packed(feats.filter(F.col("label").isNotNull()), counties).select(
-        "county", "week", "label", "m1", "price_mean", "features")
-    checkpoint_root(panel.sparkSession)
+        "county", "week", "m1", "start", "price_mean", "features")
     rows = vectors.join(checked_broadcast(weeks), "week").checkpoint(eager=True)
+    added = F.col("price_mean") - F.col("start")
     train = rows.filter(F.col("split") == "train")
+    lo, hi = train.agg(F.percentile(added, F.array(*map(F.lit, LIMITS)))).first()[0]
+    train = train.withColumn("label", F.greatest(F.least(added, F.lit(hi)), F.lit(lo)))
     power = fit_power(train.select("label"), "label")
     newest = train.agg(F.max("week")).first()[0]
     train = train.withColumns({"z": power.transform("label"),
                                "newest": F.col("week") > F.date_sub(F.lit(newest), 7 * VALIDATION_WEEKS)})
     settings = dict(weight="weight", step_size=0.03, max_depth=6, min_instances=30, subset="0.8", seed=42,
                     max_bins=max(32, len(counties.labels) + 1))
-    n_trees = fit_gbt(train, None, "z", max_iter=MOST_TREES, validation="newest", **settings).getNumTrees
-    return ChangeModel(counties, power, fit_gbt(train, None, "z", max_iter=n_trees, **settings)), rows
+    trial = fit_gbt(train.filter("not newest"), None, "z", max_iter=MOST_TREES, **settings)
+    errors = trial.evaluateEachIteration(train.filter("newest"), "absolute")
+    n_trees = errors.index(min(errors)) + 1
+    return ChangeModel(counties, encodings, power, fit_gbt(train, None, "z", max_iter=n_trees, **settings)), rows
 
 
 def gbt_delta_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out test rows with actual level and the predicted level
-    (inverse-transformed change added to the previous week's level)."""
+    """Held-out test rows with actual level and the predicted level."""
     model, rows = fit_change_model(weekly_panel_build(spark, base))
     return model.score(rows.filter(F.col("split") == "test")).select(
         "county", "week", F.col("price_mean").alias("actual"), F.col("predicted").alias("prediction"))
 
 
-def change_forecast(panel: DataFrame, model: ChangeModel, horizons: int = 2) -> DataFrame:
+def change_forecast(panel: DataFrame, model: ChangeModel, horizons: int = 2, group: Sequence[str] = (),
+                    history: DataFrame | None = None) -> DataFrame:
     """Advance every county one week per pass: features of the appended week,
-    predicted change, level = previous level + change, clipped to history."""
-    enc = county_encodings(panel, panel_holdout(panel))
-    bnd = checked_broadcast(bounds(panel, KEYS, "price_mean").select("county", "lo", "hi"))
-    base_cols = ["county", "week", "price_mean", "price_std"]
-    ext = panel.select(*base_cols)
-    out = None
+    predicted change, new level, clipped to the range of ``history`` (default:
+    the panel).  With ``group`` columns, each group's panel is forecast from its
+    own last week."""
+    keys = [*group, "county"]
+    bnd = checked_broadcast(bounds(history or panel, keys, "price_mean").select(*keys, "lo", "hi"))
+    columns = [*keys, "week", "price_mean", "price_std", "fill_source"]
+    ext, out = panel.select(*columns), None
     for h in range(1, horizons + 1):
-        last = ext.groupBy("county").agg(F.max_by(F.struct("week", "price_std"), "week").alias("_l"))
-        future = last.select("county", F.date_add("_l.week", 7).alias("week"),
-                             F.lit(None).cast("double").alias("price_mean"),
-                             F.col("_l.price_std").alias("price_std"))
-        frame = packed(delta_feature_frame(ext.unionByName(future), enc), model.counties)
-        frame = frame.select("county", "week", "m1", "price_std", "features").join(
-            future.select("county", "week"), ["county", "week"])
-        step = (model.score(frame).select("county", "week", F.col("predicted").alias("_level"), "price_std")
-                .join(bnd, "county", "left")
-                .select("county", "week", clip_col("_level", "lo", "hi").alias("prediction"),
-                        "price_std", F.lit(h).alias("horizon"))).cache()
-        ext = ext.unionByName(step.select("county", "week", F.col("prediction").alias("price_mean"),
-                                          "price_std"))
-        piece = step.select("county", "week", F.col("horizon").cast("int"), "prediction")
+        last = ext.groupBy(*keys).agg(F.max_by(F.struct("week", "price_std"), "week").alias("_l"))
+        future = last.select(*keys, F.date_add("_l.week", 7).alias("week"), F.lit(None).cast("double").alias("price_mean"),
+                             F.col("_l.price_std").alias("price_std"), F.lit("future").alias("fill_source"))
+        frame = delta_feature_frame(ext.unionByName(future), model.encodings, group).filter("fill_source = 'future'")
+        frame = packed(frame, model.counties).select(*keys, "week", "start", "price_std", "features")
+        step = (model.score(frame).join(bnd, keys, "left")
+                .select(*keys, "week", clip_col("predicted", "lo", "hi").alias("price_mean"), "price_std",
+                        F.lit("forecast").alias("fill_source"))).checkpoint()
+        ext = ext.unionByName(step)
+        piece = step.select(*keys, "week", F.lit(h).alias("horizon"), F.col("price_mean").alias("prediction"))
         out = piece if out is None else out.unionByName(piece)
     return out
 
@@ -358,7 +386,7 @@ def two_source_forecast(spark: SparkSession, base: str, end=None, default_days:
     state = state.withColumn("_n", F.greatest(F.ceil(F.datediff(end_col, "_origin") / 7).cast("int"),
                                               F.lit(0)))
     score = (f"({shift} + _cw + {wz['survey_price']} * acc.l1 + "
-             f"{wz['survey_ma3']} * (acc.l1 + acc.l1 + acc.l2) / 3 + {wz['lag1']} * acc.l1 + "
+             f"{wz['survey_ma3']} * acc.l1 + {wz['lag1']} * acc.l1 + "
              f"{wz['lag2']} * acc.l2 + {wz['lag3']} * acc.l3)")
     step = (f"named_struct('l1', {score}, 'l2', acc.l1, 'l3', acc.l2, "
             f"'p', concat(acc.p, array({score})))")

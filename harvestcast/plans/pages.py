@@ -26,6 +26,8 @@ PAGE_PARAM = r"[?&]page=(\d+)"
 
 PAGE_IDS = ["fetch_id", "crawl_id", "product_id", "page_no", "fetch_seq"]
 # A quoted CSV field, which may hold commas, line breaks and doubled quotes.
+# White space and a byte-order mark may come before the first tag.
+MARKUP = r"^[\s\uFEFF]*<"
 QUOTED_FIELD = r'(?<![^,\r\n])("[^"]*")+'
 BOARD_COLUMNS = {"Commodity": "commodity", "Classification": "classification", "Grade": "grade",
                  "Sex": "sex", "Market": "market", "Wholesale": "wholesale", "Retail": "retail",
@@ -94,7 +96,7 @@ def payload_csv_pick(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "crawl_pages").filter((F.col("page_no") == 0) & (F.col("status") == 200))
     plain = F.regexp_replace(F.coalesce("body", F.lit("")), QUOTED_FIELD, "_")
     lines = F.filter(F.split(plain, r"\r\n|\r|\n"), lambda line: F.trim(line) != "")
-    sized = pages.select("crawl_id", "fetch_seq", "fetch_id", "content_type", F.ltrim("body").startswith("<").alias("markup"),
+    sized = pages.select("crawl_id", "fetch_seq", "fetch_id", "content_type", F.col("body").rlike(MARKUP).alias("markup"),
                          F.transform(lines, lambda line: F.size(F.split(line, ","))).alias("widths"))
     n_rows = F.greatest(F.size("widths") - 1, F.lit(0))
     parses = ~F.col("markup") & (n_rows >= 1) & (F.array_max("widths") == F.get("widths", F.lit(0)))

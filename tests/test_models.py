@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from harvestcast.operators.models import fit_elastic_net
@@ -126,3 +127,30 @@ def test_change_features_come_from_earlier_weeks_only(spark):
     assert [b - a for a, b in zip(labels, other_labels)] == [30.0, 30.0]
     first = features[0].asDict()
     assert first["pct_1"] == first["m1"] / first["m2"] - 1
+
+
+def test_two_source_forecast_steps_from_its_coefficients(spark, sf001, monkeypatch):
+    """Every input has weight here; the smoothed one takes the newest value, as the first lag does."""
+    from harvestcast.operators.models import ElasticNetFit
+    from harvestcast.plans import models, reconcile
+    inputs = models.BRIDGE_INPUTS
+    weights, middle, spread = [0.1, 0.25, 0.3, 0.15, 0.05], [3.0, 1.0, 0.0, 2.0, 5.0], [2.0, 1.0, 4.0, 0.5, 1.0]
+    fit = ElasticNetFit([f"z_{c}" for c in inputs] + ["county___unseen"], [*weights, 0.5], 7.0)
+    stats = {c: (0.0, m, s) for c, m, s in zip(inputs, middle, spread)}
+    monkeypatch.setattr(models, "_fit_bridge", lambda *_: (None, stats, [], fit, None))
+    got = {(r.county, r.horizon): (r.week, r.prediction) for r in models.two_source_forecast(spark, sf001).collect()}
+    survey = reconcile.survey_weekly(spark, sf001).toPandas()
+    targets = {c for c, _ in got}
+    survey = survey[survey["county"].isin(targets)]
+    origin, expected = max(survey["week"]), {}
+    for county, own in survey.groupby("county"):
+        prices = own.set_index(pd.to_datetime(own["week"]))["survey_price"].sort_index().resample("W-MON").last().ffill()
+        newest = list(prices.iloc[::-1][:3])
+        newest += [newest[-1]] * (3 - len(newest))
+        for h in range(1, 5):
+            row = [newest[0], newest[0], newest[0], newest[1], newest[2]]
+            step = 7.5 + sum(w * (x - m) / s for w, x, m, s in zip(weights, row, middle, spread))
+            newest = [step, *newest[:2]]
+            expected[county, h] = (origin + dt.timedelta(weeks=h), step)
+    assert got.keys() == expected.keys() and len(got) >= 4
+    assert all(got[k][0] == expected[k][0] and got[k][1] == pytest.approx(expected[k][1]) for k in got)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import iso_week_monday, week_label, week_start
 from harvestcast.functions.geo import haversine_km
+from harvestcast.functions.text import parse_number
 from harvestcast.operators import fill, windows as W
 from harvestcast.plans.forecast import clip_col, recurse_until, series_state
 from harvestcast.plans.reconcile import metrics_frame
@@ -121,3 +122,10 @@ def test_median_and_std(spark):
            df.groupBy("k").agg(F.median("v").alias("m"), F.stddev_samp("v").alias("s")).collect()}
     assert got["x"][0] == 1.5 and math.isclose(got["x"][1], 0.70710678, abs_tol=1e-6)
     assert got["y"] == (1.0, None)
+
+
+def test_numbers_in_price_text(spark):
+    texts = ["1,234.50 ", "45d", "45f", "0x10", "-3", "+.5", "2.", "1e2", "NaN", "Infinity", "-", "", "4 5", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(parse_number("t")).collect()] == [
+        1234.5, None, None, None, -3.0, 0.5, 2.0, 100.0, None, None, None, None, None, None]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from harvestcast.operators.html import parse_page
 from harvestcast.plans import pages
 from harvestcast.sources.tables import SCHEMAS
@@ -55,6 +57,17 @@ def test_th_cells_count_and_profile():
     assert parsed["summary_texts"] == ["Showing 1 entries"]
 
 
+def test_only_lists_and_boxes_count_as_pagination():
+    body = "".join(f"<{tag} class='Pagination'>x</{tag}>" for tag in ("ul", "div", "nav", "li", "span"))
+    assert parse_page(f"<html><body>{body}</body></html>")["pagination_count"] == 2
+
+
+def test_markup_after_white_space_is_no_csv(spark):
+    bodies = ["<html>", "\n<html>", "\ufeff\r\n <a,b>", "a,b\n<1>,2"]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in rows.select(F.col("body").rlike(pages.MARKUP)).collect()] == [True, True, True, False]
+
+
 def test_links_prefer_the_pagination_list():
     html = table_html(["A"], [["1"]], links=["/m?per_page=3000&amp;page=2", "/m?page=1"],
                       div_links=["/m?page=9"])
