@@ -13,6 +13,7 @@ from harvestcast.functions.calendar import (calendar_columns, iso_week_monday, i
                                             week_label, week_start)
 from harvestcast.functions.text import parse_number
 from harvestcast.operators.joins import checked_broadcast
+from harvestcast.operators.quantiles import exact_quantiles, value_counts
 from harvestcast.plans.ingest import survey_quote_ingest, tag_survey_quotes, tag_trade_quotes
 from harvestcast.plans.panel import CLEAN
 from harvestcast.session import checkpoint_root
@@ -39,17 +40,21 @@ def null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_describe(spark: SparkSession, base: str) -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles, max per
-    commodity.  ``percentile`` keeps value -> count maps per partial
-    aggregate, so a dominant commodity costs its distinct prices."""
-    clean = survey_quote_ingest(spark, base)
-    p = F.percentile("price_kg", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = clean.groupBy("commodity").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("price_kg").alias("mean"),
-        F.stddev_samp("price_kg").alias("std"), F.min("price_kg").alias("min"),
-        p.alias("_q"), F.max("price_kg").alias("max"))
-    return out.select("commodity", "n", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                      F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    """Count, mean, sample std, range and exact quartiles per commodity.
+
+    The quotes are reduced to distinct prices with their counts in one pass;
+    the rest works on those, and a dominant commodity is never in one task.
+    """
+    counts = value_counts(survey_quote_ingest(spark, base), "commodity", "price_kg")
+    value, times = F.col("value"), F.col("times")
+    stats = counts.groupBy("commodity").agg(F.sum("times").alias("n"), (F.sum(value * times) / F.sum(times)).alias("mean"),
+                                            F.min("value").alias("min"), F.max("value").alias("max"))
+    away = counts.join(stats.select("commodity", "n", "mean"), "commodity").groupBy("commodity").agg(
+        F.sqrt(F.try_divide(F.sum(times * (value - F.col("mean")) ** 2), F.max("n") - 1)).alias("std"))
+    q = exact_quantiles(counts, "commodity", (0.25, 0.5, 0.75))
+    return stats.join(away, "commodity").join(q, "commodity").select(
+        "commodity", "n", "mean", "std", "min", *[F.col("quantiles")[i].alias(c) for i, c in enumerate(("p25", "p50", "p75"))],
+        "max")
 
 
 def table_extent(spark: SparkSession, base: str) -> DataFrame:
