@@ -5,8 +5,8 @@ largest magnitude; up to 25 trend changepoints sit evenly over the first
 ``changepoint_range`` of the rows, with an L1 penalty standing for the
 Laplace(prior_scale) prior on rate changes; order-10 yearly Fourier terms are
 added only with two years of history.  The penalised least squares problem is
-solved by proximal gradient steps in NumPy.  80% intervals come from the
-residual spread (trend uncertainty is not simulated).
+solved by proximal gradient steps in NumPy.  80% intervals have a closed form
+(``forecast_variance``) and widen with the horizon.
 
 Spark groups rows by series and runs ``fit_series`` on each group with
 ``applyInPandas``; a group is one series of at most a few hundred weeks.
@@ -50,6 +50,26 @@ def _solve(X, y, l1_mask, lam1, lam2_mask, lam2, iters: int = 3000):
     return beta
 
 
+def forecast_variance(X, y, beta, ahead, cps, season, lam2, t_ahead) -> tuple[float, np.ndarray]:
+    """Residual variance, and the variance of forecasts (scaled values, time from 1 on).
+
+    A forecast adds to the noise the uncertainty of the coefficients in use and that
+    of rate changes still to come: as frequent and as large as the fitted ones.
+    Where residuals follow the one before, fewer of them count as independent.
+    """
+    used = np.abs(beta) > 0
+    away = y - X @ beta
+    noise = float(away @ away) / max(len(X) - int(used.sum()), 1)
+    follow = float(np.clip(away[1:] @ away[:-1] / max(away @ away, 1e-300), 0.0, 0.9))
+    inverse = np.linalg.pinv(X[:, used].T @ X[:, used] + lam2 * np.diag(season[used]))
+    fitted = noise * (1 + follow) / (1 - follow) * np.einsum("ij,jk,ik->i", ahead[:, used], inverse, ahead[:, used])
+    changes = 0.0
+    if len(cps):
+        usual = np.abs(beta[2:2 + len(cps)]).mean()
+        changes = 2 * usual ** 2 * len(cps) / max(cps[-1], 1e-9) * (t_ahead - 1) ** 3 / 3
+    return noise, np.maximum.accumulate(noise + fitted + changes)
+
+
 def fit_series(weeks: pd.Series, values: pd.Series, horizon: int = 1,
                changepoint_range: float = 0.5, prior_scale: float = 0.3,
                n_changepoints: int = 25) -> pd.DataFrame:
@@ -81,8 +101,8 @@ def fit_series(weeks: pd.Series, values: pd.Series, horizon: int = 1,
     beta = _solve(X, y, l1_mask, sigma2 / prior_scale / len(y), season, sigma2 / 100.0 / len(y))
     fit_h = X @ beta * scale
     fit_f = FX @ beta * scale
-    resid = y_raw - fit_h
-    width = Z80 * (float(np.std(resid, ddof=1)) if len(resid) > 1 else 0.0)
+    noise, ahead = forecast_variance(X, y, beta, FX, cps, season, sigma2 / 100.0, ft)
+    width = Z80 * scale * np.sqrt(np.concatenate([np.full(len(y), noise), ahead]))
     out = pd.DataFrame({
         "week": np.concatenate([wk.values, future.values]),
         "is_future": [False] * len(wk) + [True] * horizon,
