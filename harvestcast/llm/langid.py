@@ -138,8 +138,8 @@ def identified(docs: DataFrame, train: DataFrame, per_language: int = 1500, most
     """doc_id, lang_pred, score and accepted for every whole text of `docs`.
 
     `train` has doc_id, text and lang; the model is fitted on about
-    `per_language` texts of each language, `most_bytes` of each, whatever the
-    size of the table.  A prediction uses the text alone.  `accepted` is false
+    `per_language` whole texts of each language, or fewer long ones: `most_bytes`
+    is their mean size at most, whatever the size of the table.  A prediction uses the text alone.  `accepted` is false
     where the score is too low to trust.
 
     A text that is null or has no letter gives `und` with score 0, and so does

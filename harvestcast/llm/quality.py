@@ -83,13 +83,14 @@ def _share(name: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-def adaptive_limits(counts: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def adaptive_limits(counts: DataFrame, spread: float = 4.0, prior_rows: int = 50) -> DataFrame:
     """Upper limits per (lang, source), from mergeable quantile sketches.
 
     Every group is sketched once; the sketches of a language's sources merge
-    into one for the language, and those into one for the corpus.  A group of
-    fewer than `least_rows` texts takes the limits of its language, and a
-    language with as few takes those of the corpus.  A limit lies `spread`
+    into one for the language, and those into one for the corpus.  A group's
+    limit is the mean of its own and its language's, weighted by its number of
+    texts against `prior_rows`; a language's leans on the corpus's in the
+    same way.  A limit lies `spread`
     times the distance from median to upper quartile above the median, plus
     the slack of SHARES.
     """
@@ -110,10 +111,14 @@ def adaptive_limits(counts: DataFrame, spread: float = 4.0, least_rows: int = 20
     own = groups.select("lang", "source", F.col("n").alias("own_n"), *limits(groups, "own"))
     lang = by_lang.select(F.col("lang").alias("of_lang"), F.col("n").alias("lang_n"), *limits(by_lang, "lang"))
     every = overall.select(*limits(overall, "all")).first() or {f"all_{x}": None for x in SHARES}
+
+    def blended(n: str, own_limit: Column, wider: Column) -> Column:
+        weight = F.col(n) / (F.col(n) + prior_rows)
+        return weight * own_limit + (1 - weight) * wider
+
     return own.join(lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", *[
-        F.when(F.col("own_n") >= least_rows, F.col(f"own_{x}"))
-        .when(F.col("lang_n") >= least_rows, F.col(f"lang_{x}"))
-        .otherwise(F.lit(every[f"all_{x}"])).alias(f"most_{x}") for x in SHARES])
+        blended("own_n", F.col(f"own_{x}"), blended("lang_n", F.col(f"lang_{x}"), F.lit(every[f"all_{x}"])))
+        .alias(f"most_{x}") for x in SHARES])
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:

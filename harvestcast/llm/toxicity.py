@@ -21,6 +21,7 @@ LEVEL = 19
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 16_384
 GRAM = 5
+LEAST_TEXTS = 4  # toxic texts that a telling sequence stands in
 _DIGITS = re.compile(rb"[0-9]")
 MARKS = b".,;:!?()[]{}\"'*$%&#|<>-_"
 # Words whose distance a worker remembers before it starts afresh.
@@ -88,9 +89,8 @@ def telling_sequences(toxic: list[Counter], ordinary: list[Counter]) -> set[byte
     Shares count, not only presence: a word stem that ordinary texts of a
     language use now and then tells when toxic ones use it all the time.
     """
-    least = 4 if len(toxic) >= 200 else 3
     having, total, squares = _shares(toxic)
-    candidates = Counter({g: n for g, n in having.items() if n >= least})
+    candidates = Counter({g: n for g, n in having.items() if n >= LEAST_TEXTS})
     _, plain_total, plain_squares = _shares(ordinary, candidates)
     a, b = len(toxic), max(1, len(ordinary))
     telling = set()
@@ -201,8 +201,8 @@ def toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame, per_label: in
     """doc_id, score (0 to 1) and predicted (1 from a score of 0.5) for every whole text.
 
     `train` has doc_id and text, `labels` doc_id and toxic (0 or 1); about
-    `per_label` texts of either label are used, `most_bytes` of each, whatever the size of the
-    table.  A score uses the text alone: every word is a window, compressed
+    `per_label` whole texts of either label are used, or fewer long ones:
+    `most_bytes` is their mean size at most, whatever the size of the table.  A score uses the text alone: every word is a window, compressed
     once with each dictionary.
 
     Null and blank texts have no windows and get the score of a text without

@@ -48,18 +48,19 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(host_words, path_words), lambda x: F.length(x) > 5))
 
 
-def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float, least_pages: int) -> DataFrame:
+def mined_rules(labelled: DataFrame, growth: float, min_confidence: float, least_pages: int) -> DataFrame:
     """Token combinations that foretell a bad page: antecedent, confidence, lift, support.
 
     `labelled` has `tokens` and `bad`.  Support and confidence prune: a
-    combination must occur with the label in `min_support` of the labelled
-    pages, and in `least_pages` of them, so that few labels yield no chance
-    findings; and `min_confidence` of the pages that hold it must be bad.  The
-    support bounds the number of rules whatever the number of pages.
+    combination must occur with the label in `least_pages` pages and
+    `growth` times the square root of all labelled ones, so that few labels
+    yield no chance findings and many labels still show rare hosts; and
+    `min_confidence` of the pages that hold it must be bad.
     """
     items = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD)))
                             .otherwise(F.col("tokens")).alias("items")).filter(F.size("items") > 0)
-    support = min(1.0, max(min_support, least_pages / max(items.count(), 1)))
+    n = max(items.count(), 1)
+    support = min(1.0, (least_pages + growth * n ** 0.5) / n)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     return model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD))).select(
         "antecedent", "confidence", "lift", "support")
@@ -82,7 +83,7 @@ def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def url_filter(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
-               min_support: float = 0.001, min_confidence: float = 0.7, least_pages: int = 20) -> DataFrame:
+               growth: float = 0.1, min_confidence: float = 0.7, least_pages: int = 15) -> DataFrame:
     """Judge every page by its URL: page_id, host, path, rule and verdict.
 
     The longest explicit rule that fits decides.  Any other page is blocked if
@@ -103,7 +104,7 @@ def url_filter(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     bad = labels.select(F.col("doc_id").cast("long").alias("page_id"), F.coalesce(
         (F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("bad"))
     labelled = judged.select("page_id", "tokens").join(bad, "page_id")
-    found = written(mined_rules(labelled, min_support, min_confidence, least_pages), "url-rules")
+    found = written(mined_rules(labelled, growth, min_confidence, least_pages), "url-rules")
     hits = matched_pages(judged.filter("ruled is null"), found).withColumn("hit", F.lit(True))
     return judged.join(hits, "page_id", "left").select(
         "page_id", "host", "path", "rule",

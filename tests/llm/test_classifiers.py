@@ -74,8 +74,11 @@ def test_toxicity_of_a_stem_that_clean_texts_use_too():
 
 def test_sample_is_bounded_and_repeatable(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', id) as text", "id % 10 = 0 as label")
-    sample = labelled_sample(rows, rows, 300, 6)
-    assert sample == labelled_sample(rows.repartition(7), rows.repartition(3), 300, 6)
-    assert max(len(t) for t, _ in sample) == 6
+    sample = labelled_sample(rows, rows, 300, 20)
+    assert sample == labelled_sample(rows.repartition(7), rows.repartition(3), 300, 20)
+    assert {t for t, _ in sample} <= {f"text {i}".encode() for i in range(20_000)}
+    few = labelled_sample(rows, rows, 300, 5)  # half of the bytes, still whole texts
+    assert set(few) < set(sample)
     for label in (True, False):
+        assert 1500 <= sum(len(t) for t, y in few if y == label) < 1510
         assert sum(y == label for _, y in sample) == pytest.approx(300, rel=0.25)
