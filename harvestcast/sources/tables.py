@@ -64,6 +64,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def stream_files(spark: SparkSession, path: str, name: str, files_per_trigger: int = 100) -> DataFrame:
+    """Read a stored table as a stream, oldest files first.
+
+    ``path`` is a folder that Parquet files keep arriving in, or a single file.
+    """
+    parent, _, last = path.rstrip("/").rpartition("/")
+    # a pattern, because the stream source takes a plain path for a folder
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", "36500d").option("basePath", parent).parquet(f"{parent}/{{{last}}}"))
+
+
 # CSV timestamps written with all six fraction digits, so a copy keeps microseconds.
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -7,8 +7,7 @@ Quotes arrive in batches, one per fetch day.  Merging a batch:
 2. recomputes the statistics of the (commodity, classification, market, week)
    keys the batch touched, reading only the touched week partitions of the log
    and counting each row key once (so a repeated batch changes nothing);
-3. upserts those rows into the statistics table (only touched partitions are
-   rewritten);
+3. adds those rows to the statistics table as the newest values of their keys;
 4. records the batch as merged.  A restart resumes after the last recorded
    batch; redoing a half-finished batch is harmless by steps 2 and 3.
 
@@ -24,13 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.operators.joins import checked_broadcast
-from harvestcast.plans.ingest import CLEAN_SURVEY_SQL, clean_columns, tag_survey_quotes
+from harvestcast.plans.ingest import CLEAN_SURVEY_SQL
 from harvestcast.session import scratch_path
-from harvestcast.sources.tables import SCHEMAS, read_table, utc_date
-from harvestcast.streaming.upsert import read_if_exists, upsert
+from harvestcast.sources.tables import read_table, utc_date
+from harvestcast.streaming.quotes import identified_quotes
+from harvestcast.streaming.upsert import current_rows, read_if_exists, refresh_groups
 
 KEYS = ["commodity", "classification", "market_id", "week"]
+WEEKLY_STATS = ("commodity string, classification string, market_id long, week date, n long, price_mean double, "
+                "price_median double, price_std double, retail_mean double")
 
 
 def weekly_stats(obs: DataFrame) -> DataFrame:
@@ -43,21 +44,8 @@ def weekly_stats(obs: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, quotes: DataFrame, county_points: DataFrame,
                 market_sites: DataFrame, store: str, batch_ids: list[int]) -> None:
-    raw_cols = SCHEMAS["price_quotes"].fieldNames()
-    tagged = tag_survey_quotes(quotes, county_points, market_sites).withColumn(
-        "row_key", F.sha2(F.to_json(F.struct(*[F.col(c).cast("string") for c in raw_cols])), 256))
-    clean = clean_columns(tagged, ("row_key",)).persist()
-    try:
-        if not clean.isEmpty():
-            clean.write.mode("append").partitionBy("week").parquet(f"{store}/observations")
-            touched = checked_broadcast(clean.select(*KEYS).distinct())
-            log = spark.read.parquet(f"{store}/observations").join(
-                checked_broadcast(clean.select("week").distinct()), "week")
-            # null classifications are a group of their own: match keys null-safely
-            rows = log.join(touched, [log[k].eqNullSafe(touched[k]) for k in KEYS], "left_semi")
-            upsert(spark, weekly_stats(rows), f"{store}/weekly_stats", KEYS, "week")
-    finally:
-        clean.unpersist()
+    refresh_groups(identified_quotes(quotes, county_points, market_sites), f"{store}/observations",
+                   f"{store}/weekly_stats", KEYS, weekly_stats)
     _record(spark, store, batch_ids)
 
 
@@ -94,8 +82,7 @@ def run_batches(spark: SparkSession, base: str, store: str, days_per_merge: int
 
 
 def stats_table(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/weekly_stats").select(
-        *KEYS, "n", "price_mean", "price_median", "price_std", "retail_mean")
+    return current_rows(spark, f"{store}/weekly_stats", KEYS, WEEKLY_STATS)
 
 
 def weekly_stats_upsert(spark: SparkSession, base: str, days_per_merge: int = 1000) -> DataFrame:

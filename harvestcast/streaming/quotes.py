@@ -1,13 +1,12 @@
 """Weekly survey prices kept current from a stream of arriving quotes.
 
-Quotes land as Parquet files in arrival order.  The stream validates them as
-the batch ingest does, drops exact repeats (repeats carry the same fetch
-time, so de-duplication state only spans the watermark delay), and keeps a
-running count, price sum and latest fetch per (county, commodity, week).
-Late quotes are never dropped: the aggregate has no watermark on the quote
-week, and its state is bounded by counties x commodities x weeks, not by the
-quote volume.  Each micro-batch upserts the weeks it changed; the streaming
-checkpoint lets a restarted query resume without counting a file twice.
+The stream reads the Parquet files of a quote table, oldest first.  Each
+micro-batch validates its quotes as the batch ingest does, adds them to a
+stored log and recomputes the (county, commodity, week) groups they touch, so
+a quote counts however late it arrives.  Exact repeats share a row key and
+count once.  What the stream has seen lives in the log, not in executor
+memory, and the streaming checkpoint lets a restarted query resume: a batch
+that was half done is logged again and still counts once.
 """
 
 from __future__ import annotations
@@ -15,51 +14,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.functions.calendar import week_start
-from harvestcast.plans.ingest import validate_survey_rows
-from harvestcast.sources.tables import SCHEMAS
-from harvestcast.streaming.upsert import upsert
+from harvestcast.plans.ingest import CLEAN_SURVEY_SQL, clean_columns, tag_survey_quotes
+from harvestcast.session import scratch_path
+from harvestcast.sources.tables import SCHEMAS, read_table, stream_files, table_path
+from harvestcast.streaming.upsert import current_rows, refresh_groups
 
 KEYS = ["county", "commodity", "week"]
+WEEKLY_QUOTES = ("county string, commodity string, week date, n long, price_mean double, "
+                 "latest_fetch timestamp")
 
 
-def weekly_quote_updates(stream: DataFrame, county_points: DataFrame,
-                         market_sites: DataFrame) -> DataFrame:
-    """Streaming aggregate of clean quotes per county, commodity and week.
+def identified_quotes(quotes: DataFrame, county_points: DataFrame, market_sites: DataFrame) -> DataFrame:
+    """Clean quotes with a ``row_key``, the same for exact repeats of a raw row."""
+    raw = [F.col(c).cast("string") for c in SCHEMAS["price_quotes"].fieldNames()]
+    tagged = tag_survey_quotes(quotes, county_points, market_sites)
+    return clean_columns(tagged.withColumn("row_key", F.sha2(F.to_json(F.struct(*raw)), 256)), ("row_key",))
 
-    Repeated rows count once and no quote is too late: without a watermark,
-    the state keeps every distinct quote.
-    """
-    cols = SCHEMAS["price_quotes"].fieldNames()
-    once = stream.dropDuplicates(cols)
-    valid = validate_survey_rows(once, county_points, market_sites).filter(F.col("reason").isNull())
-    clean = valid.select(F.col("_county").alias("county"), "commodity",
-                         week_start("obs_date").alias("week"), F.col("_price").alias("price_kg"),
-                         "fetched_at")
-    return clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"),
-                                    F.sum("price_kg").alias("price_sum"),
-                                    F.max("fetched_at").alias("latest_fetch"))
 
+def weekly_quotes(log: DataFrame) -> DataFrame:
+    return log.dropDuplicates(["row_key"]).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("price_kg").alias("price_mean"),
+        F.max("fetched_at").alias("latest_fetch"))
 
-def run_quote_stream(spark: SparkSession, landing: str, county_points: DataFrame,
-                     market_sites: DataFrame, checkpoint: str, output: str,
-                     files_per_trigger: int = 100) -> None:
-    """Process every file now in ``landing`` (resuming from ``checkpoint``)."""
-    stream = (spark.readStream.schema(SCHEMAS["price_quotes"])
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d").parquet(landing))
-    updates = weekly_quote_updates(stream, county_points, market_sites)
 
+def run_quote_stream(spark: SparkSession, landing: str, county_points: DataFrame,
+                     market_sites: DataFrame, store: str, files_per_trigger: int = 100) -> None:
+    """Process every file of ``landing`` that ``store`` has not seen yet."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*KEYS, "n", (F.col("price_sum") / F.col("n")).alias("price_mean"),
-                            "latest_fetch")
-        upsert(batch.sparkSession, rows, output, KEYS, "week")
+        refresh_groups(identified_quotes(batch, county_points, market_sites), f"{store}/log",
+                       f"{store}/weekly", KEYS, weekly_quotes)
 
-    query = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(merge).trigger(availableNow=True).start())
+    query = (stream_files(spark, landing, "price_quotes", files_per_trigger).writeStream
+             .option("checkpointLocation", f"{store}/checkpoint").foreachBatch(merge)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def weekly_quote_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("county", "commodity", "week", "n", "price_mean",
-                                             "latest_fetch")
+def weekly_quote_table(spark: SparkSession, store: str) -> DataFrame:
+    return current_rows(spark, f"{store}/weekly", KEYS, WEEKLY_QUOTES)
+
+
+def quote_stream_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly prices per county and commodity after streaming the stored quote table."""
+    store = scratch_path(spark, "quote-stream")
+    run_quote_stream(spark, table_path(base, "price_quotes"), read_table(spark, base, "county_points"),
+                     read_table(spark, base, "market_sites"), store)
+    return weekly_quote_table(spark, store)
+
+
+WEEKLY_QUOTES_SQL = f"""
+WITH clean AS ({CLEAN_SURVEY_SQL})
+SELECT county, commodity, week, count(*) AS n, avg(price_kg) AS price_mean,
+  max(fetched_at) AS latest_fetch
+FROM clean GROUP BY ALL
+"""

@@ -5,9 +5,9 @@ stream keeps every submission_id it has seen in checkpointed state (on disk
 with the RocksDB state store) and passes each id once.  Each micro-batch
 appends its new clean submissions to a stored log partitioned by week, then
 recomputes only the (county, class, week) groups it touched from that log —
-distinct traders need the group's rows, not a running sum — and upserts them.
-A repeated batch re-appends rows that the recomputation de-duplicates by
-submission_id, so a restart never double counts.
+distinct traders need the group's rows, not a running sum.  A repeated batch
+re-appends rows that the recomputation de-duplicates by submission_id, so a
+restart never double counts.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import week_start
-from harvestcast.operators.joins import checked_broadcast
-from harvestcast.sources.tables import SCHEMAS
-from harvestcast.streaming.upsert import upsert
+from harvestcast.plans.ingest import CLEAN_TRADE_SQL
+from harvestcast.session import scratch_path
+from harvestcast.sources.tables import stream_files, table_path
+from harvestcast.streaming.upsert import current_rows, refresh_groups
 
 KEYS = ["county", "commodity_classification", "week"]
+WEEKLY_TRADES = ("county string, commodity_classification string, week date, n long, price_mean double, "
+                 "n_traders long")
 
 
 def clean_trade_stream(stream: DataFrame) -> DataFrame:
@@ -38,35 +41,31 @@ def weekly_trade_groups(log: DataFrame) -> DataFrame:
                                   F.count_distinct("trader_id").alias("n_traders"))
 
 
-def run_trade_stream(spark: SparkSession, landing: str, checkpoint: str, log_path: str,
-                     output: str, files_per_trigger: int = 100) -> None:
-    stream = (spark.readStream.schema(SCHEMAS["trade_quotes"])
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d").parquet(landing))
-    clean = clean_trade_stream(stream)
-
+def run_trade_stream(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 100) -> None:
+    """Process every file of ``landing`` that ``store`` has not seen yet."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            batch.write.mode("append").partitionBy("week").parquet(log_path)
-            touched = checked_broadcast(batch.select(*KEYS).distinct())
-            # the plain join on week skips the log's other partitions
-            log = session.read.parquet(log_path).join(
-                checked_broadcast(batch.select("week").distinct()), "week")
-            # null classes form their own group: match them with a null-safe join
-            cond = [log[k].eqNullSafe(touched[k]) for k in KEYS]
-            rows = log.join(touched, cond, "left_semi")
-            upsert(session, weekly_trade_groups(rows), output, KEYS, "week")
-        finally:
-            batch.unpersist()
-
-    query = (clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+        refresh_groups(batch, f"{store}/log", f"{store}/weekly", KEYS, weekly_trade_groups)
+
+    clean = clean_trade_stream(stream_files(spark, landing, "trade_quotes", files_per_trigger))
+    query = (clean.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(merge)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def weekly_trade_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*KEYS, "n", "price_mean", "n_traders")
+def weekly_trade_table(spark: SparkSession, store: str) -> DataFrame:
+    return current_rows(spark, f"{store}/weekly", KEYS, WEEKLY_TRADES)
+
+
+def trade_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly trade prices after streaming the stored submissions, replays counted once."""
+    store = scratch_path(spark, "trade-stream")
+    run_trade_stream(spark, table_path(base, "trade_quotes"), store)
+    return weekly_trade_table(spark, store)
+
+
+WEEKLY_TRADES_SQL = f"""
+WITH trade AS ({CLEAN_TRADE_SQL})
+SELECT county, commodity_classification, week, count(*) AS n, avg(price_kg) AS price_mean,
+  count(DISTINCT trader_id) AS n_traders
+FROM trade GROUP BY ALL
+"""

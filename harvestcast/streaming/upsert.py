@@ -1,19 +1,21 @@
-"""Keyed upserts into partitioned Parquet tables.
+"""Keyed tables that batches keep current, and the logs they are computed from.
 
-Only the partitions an update touches are rewritten (dynamic partition
-overwrite).  The merged rows are checkpointed to the shared checkpoint
-folder first, which cuts the read of the old table from the plan that
-overwrites it.  An upsert writes absolute values, so repeating it after a
-failure gives the same table.
+A table holds every value that a row ever had, each with a version number; a
+reader sees the newest value of each key.  So an update only adds files: it
+writes the rows it changed, reads none of the others, and a stop at any point
+loses nothing.  Repeating an update after a failure writes the same values
+again under a newer version.  One writer at a time may update a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestcast.operators.joins import checked_broadcast
-from harvestcast.session import checkpoint_root
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -26,24 +28,50 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-           partition: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; keep all others."""
-    checkpoint_root(spark)
-    updates = updates.checkpoint(eager=True)
+def upsert(spark: SparkSession, updates: DataFrame, path: str, partition: str) -> None:
+    """Write new values for the keys in ``updates``; all other rows stay as they are."""
     existing = read_if_exists(spark, path)
-    if existing is None:
-        merged = updates
-    else:
-        touched = checked_broadcast(updates.select(partition).distinct())
-        current = existing.join(touched, partition)
-        upd = updates.select(*keys)
-        # null-safe key match: a null key value is a group of its own
-        cond = [current[k].eqNullSafe(upd[k]) for k in keys]
-        kept = current.join(upd, cond, "left_anti")
-        merged = kept.unionByName(updates.select(*existing.columns)).checkpoint(eager=True)
-    (merged.hint("rebalance", partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    newest = existing.agg(F.max("version")).first()[0] if existing is not None else None
+    (updates.withColumn("version", F.lit((newest or 0) + 1).cast("long")).hint("rebalance", partition)
+     .write.mode("append").partitionBy(partition).parquet(path))
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row of each key (nulls are a key of their own), with the columns of ``schema``.
+
+    A table that was never written has no rows.
+    """
+    found = read_if_exists(spark, path)
+    if found is None:
+        return spark.createDataFrame([], schema)
+    columns = spark.createDataFrame([], schema).columns
+    values = [c for c in columns if c not in keys]
+    newest = found.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("row"))
+    return newest.select(*[F.col(c if c in keys else f"row.{c}").alias(c) for c in columns])
+
+
+def refresh_groups(rows: DataFrame, log: str, table: str, keys: list[str],
+                   summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Add ``rows`` to the log and recompute the groups of ``keys`` that they touch.
+
+    Only the touched weeks of the log are read.  ``summarise`` turns logged
+    rows into one row per group and must count repeated rows once, because a
+    repeated batch is logged again.
+    """
+    spark = rows.sparkSession
+    rows = rows.persist()
+    try:
+        if rows.isEmpty():
+            return
+        rows.write.mode("append").partitionBy("week").parquet(log)
+        touched = checked_broadcast(rows.select(*keys).distinct())
+        # the plain join on week skips the log's other partitions
+        logged = spark.read.parquet(log).join(checked_broadcast(rows.select("week").distinct()), "week")
+        # null key values are groups of their own: match them null-safely
+        same = [logged[k].eqNullSafe(touched[k]) for k in keys]
+        upsert(spark, summarise(logged.join(touched, same, "left_semi")), table, "week")
+    finally:
+        rows.unpersist()
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str) -> None:

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from harvestcast.plans.ingest import clean_survey_quotes
 from harvestcast.sources.tables import SCHEMAS
 from harvestcast.streaming import batches
+from harvestcast.streaming import quotes as quote_stream
+from harvestcast.streaming import trades as trade_stream
 from harvestcast.streaming.quotes import run_quote_stream, weekly_quote_table
 from harvestcast.streaming.trades import run_trade_stream, weekly_trade_table, weekly_trade_groups
+from harvestcast.streaming.upsert import current_rows, upsert
+from oracle import assert_matches
 
 UTC = dt.timezone.utc
 
@@ -93,15 +97,15 @@ def test_quote_stream_resumes_without_double_counting(spark, tmp_out, older_firs
     quotes = spark.read.parquet(f"{tmp_out}/price_quotes.parquet")
     cp = spark.read.parquet(f"{tmp_out}/county_points.parquet")
     ms = spark.read.parquet(f"{tmp_out}/market_sites.parquet")
-    landing, ck, out = f"{tmp_out}/landing", f"{tmp_out}/ck", f"{tmp_out}/weekly"
+    landing, store = f"{tmp_out}/landing", f"{tmp_out}/store"
     older = F.col("fetched_at") < ts(10)
     quotes.filter(older if older_first else ~older).write.mode("append").parquet(f"{landing}/arrival=a")
-    run_quote_stream(spark, landing, cp, ms, ck, out)
+    run_quote_stream(spark, landing, cp, ms, store)
     quotes.filter(~older if older_first else older).write.mode("append").parquet(f"{landing}/arrival=b")
-    run_quote_stream(spark, landing, cp, ms, ck, out)
-    run_quote_stream(spark, landing, cp, ms, ck, out)
+    run_quote_stream(spark, landing, cp, ms, store)
+    run_quote_stream(spark, landing, cp, ms, store)
     got = {(r["county"], r["commodity"], r["week"]): (r["n"], r["price_mean"])
-           for r in weekly_quote_table(spark, out).collect()}
+           for r in weekly_quote_table(spark, store).collect()}
     assert got == {("Ruvani", "Dry Maize", dt.date(2024, 1, 1)): (3, (46.5 + 46.5 + 50.0) / 3),
                    ("Kalemba", "Dry Maize", dt.date(2024, 1, 1)): (1, 30.0),
                    ("Kalemba", "Beans", dt.date(2024, 1, 8)): (1, 2.4)}
@@ -117,16 +121,50 @@ TRADES = [
 
 
 def test_trade_stream_counts_a_late_replay_once(spark, tmp_out):
-    landing, ck = f"{tmp_out}/tl", f"{tmp_out}/tck"
-    log, out = f"{tmp_out}/tlog", f"{tmp_out}/tout"
+    landing, store = f"{tmp_out}/landing", f"{tmp_out}/store"
     df = spark.createDataFrame(TRADES, SCHEMAS["trade_quotes"])
     df.filter("submission_id <= 2").write.mode("append").parquet(f"{landing}/arrival=a")
-    run_trade_stream(spark, landing, ck, log, out)
+    run_trade_stream(spark, landing, store)
     replay = df.filter("submission_id = 1").withColumn("received_at", F.lit(ts(28)))
     df.filter("submission_id > 2").unionByName(replay).write.mode("append").parquet(f"{landing}/arrival=b")
-    run_trade_stream(spark, landing, ck, log, out)
+    run_trade_stream(spark, landing, store)
     got = {(r["county"], r["commodity_classification"], r["week"]): (r["n"], r["price_mean"], r["n_traders"])
-           for r in weekly_trade_table(spark, out).collect()}
+           for r in weekly_trade_table(spark, store).collect()}
     assert got == {("Ruvani", "Dry_White_Maize", dt.date(2024, 1, 1)): (2, 42.0, 2),
                    ("Kalemba", None, dt.date(2024, 1, 8)): (1, 30.0, 1)}
-    assert weekly_trade_groups(spark.read.parquet(log)).count() == 2
+    assert weekly_trade_groups(spark.read.parquet(f"{store}/log")).count() == 2
+
+
+def test_stored_tables_stream_to_the_same_weeks(spark, sf0001):
+    """A stored table, here a single file, streams to what SQL finds over it."""
+    assert_matches(quote_stream.quote_stream_weekly(spark, sf0001), sf0001, quote_stream.WEEKLY_QUOTES_SQL)
+    assert_matches(trade_stream.trade_stream_dedup(spark, sf0001), sf0001, trade_stream.WEEKLY_TRADES_SQL)
+
+
+def test_a_stopped_update_loses_no_row(spark, tmp_out, monkeypatch):
+    """A merge that stops after logging, or halfway through its write, leaves every
+    earlier row in place, and its repetition completes the table."""
+    write_inputs(spark, tmp_out)
+    store = f"{tmp_out}/store"
+    assert batches.run_batches(spark, tmp_out, store, max_merges=4) == 4
+    before = table(batches.stats_table(spark, store))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("harvestcast.streaming.upsert.upsert", stop)
+        with pytest.raises(RuntimeError):
+            batches.run_batches(spark, tmp_out, store)
+    assert table(batches.stats_table(spark, store)) == before
+    assert batches.run_batches(spark, tmp_out, store) == 1
+    assert table(batches.stats_table(spark, store)) == full_stats(spark, tmp_out)
+
+
+def test_upsert_replaces_only_the_keys_given(spark, tmp_out):
+    path, schema = f"{tmp_out}/t", "k string, week int, v int"
+    assert current_rows(spark, path, ["k", "week"], schema).collect() == []
+    for rows in ([("a", 1, 1), (None, 1, 2), ("b", 2, 3)], [(None, 1, None)], [("a", 1, 5), ("c", 2, 6)]):
+        upsert(spark, spark.createDataFrame(rows, schema), path, "week")
+    assert table(current_rows(spark, path, ["k", "week"], schema)) == sorted(
+        [("a", 1, 5), (None, 1, None), ("b", 2, 3), ("c", 2, 6)], key=str)
