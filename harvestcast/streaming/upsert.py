@@ -63,7 +63,7 @@ def refresh_groups(rows: DataFrame, log: str, table: str, keys: list[str],
     try:
         if rows.isEmpty():
             return
-        rows.write.mode("append").partitionBy("week").parquet(log)
+        rows.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(log)
         touched = checked_broadcast(rows.select(*keys).distinct())
         # the plain join on week skips the log's other partitions
         logged = spark.read.parquet(log).join(checked_broadcast(rows.select("week").distinct()), "week")
