@@ -5,9 +5,13 @@ candidates are the markets in its own and the 26 neighbouring cubes, which
 contain every market within a chord of one cube side.  A market is settled
 once its k-th nearest candidate lies inside that guaranteed radius (with room
 for the 3-decimal rounding that ranks ties); unsettled markets retry with
-cubes twice as large.  Work per round is the local density, never n^2, and
-the answer is exact: once a cube side reaches the sphere's diameter every
-market is a candidate.
+larger cubes.  The answer is exact: once a cube side reaches the sphere's
+diameter every market is a candidate.
+
+The first cubes are so small that even the fullest holds few markets.  By the
+time cubes hold a whole town, its own markets are settled, and only the few
+that stand alone still look into it; so a crowded town costs about as much per
+market as open country.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from harvestcast.functions.geo import EARTH_RADIUS_KM, haversine_km
 from harvestcast.operators.joins import checked_broadcast
 from harvestcast.plans.ingest import CLEAN_SURVEY_SQL, survey_quote_ingest
 from harvestcast.plans.panel import unfilled_grid
+from harvestcast.session import staged
 from harvestcast.sources.tables import read_table
 
 OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
@@ -63,34 +68,49 @@ def candidates(probe: DataFrame, points: DataFrame, size: float) -> DataFrame:
         "market_id", "other_id", "other_name", haversine_km("latitude", "longitude", "olat", "olon").alias("km"))
 
 
+def uncrowded_size(pts: DataFrame, size: float, most: int) -> float:
+    """``size``, or the first quarter of it, quarter of that and so on whose fullest cube holds at most ``most`` markets.
+
+    Cubes of a few metres are not split further.
+    """
+    while size > 1e-6:
+        fullest = _cells(pts, size, "c").groupBy("cx", "cy", "cz").count().agg(F.max("count")).first()[0]
+        if (fullest or 0) <= most:
+            break
+        size /= 4
+    return size
+
+
 def nearest_k(points: DataFrame, k: int = 3, size: float | None = None) -> DataFrame:
     """points: (market_id, market, latitude, longitude) -> the k nearest others
-    of each, as (market_id, rank, other_id, km)."""
-    pts = _with_vectors(points).cache()
-    size = size or start_size(pts, k)
-    pending = pts.select("market_id")
-    found = None
+    of each, as (market_id, rank, other_id, km).
+
+    Where markets share a point, only the first k + 1 by name can be among
+    anyone's k nearest, so the others are no candidates.
+    """
+    pts = staged(_with_vectors(points), "market-points")
+    here = Window.partitionBy("latitude", "longitude").orderBy("market", "market_id")
+    others = staged(pts.withColumn("_at", F.row_number().over(here)).filter(F.col("_at") <= k + 1).drop("_at"),
+                    "market-candidates")
+    size = size or uncrowded_size(others, start_size(others, k), 8 * (k + 1))
+    pending, found = pts, None
     while True:
         final = size >= 2.0
         radius_km = 2 * EARTH_RADIUS_KM * math.asin(min(size / 2.0, 1.0))
-        cand = candidates(pts.join(pending, "market_id"), pts, size)
         w = Window.partitionBy("market_id").orderBy(F.round("km", 3), "other_name", "other_id")
-        ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        kth = ranked.groupBy("market_id").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.max(F.round("km", 3)).alias("_kth"))
-        if final:
-            settled_ids = pending
-        else:
-            settled_ids = kth.filter((F.col("_n") >= k) & (F.col("_kth") + 0.0005 <= radius_km)
-                                     ).select("market_id")
-        settled = ranked.join(settled_ids, "market_id", "left_semi").select(
-            "market_id", "rank", "other_id", "km").cache()
+        ranked = candidates(pending, others, size).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        if not final:
+            every = Window.partitionBy("market_id")
+            ranked = ranked.withColumns({"_n": F.count(F.lit(1)).over(every), "_kth": F.max(F.round("km", 3)).over(every)}
+                                        ).filter((F.col("_n") >= k) & (F.col("_kth") + 0.0005 <= radius_km))
+        settled = staged(ranked.select("market_id", "rank", "other_id", "km"), "settled-markets")
         found = settled if found is None else found.unionByName(settled)
-        pending = pending.join(settled_ids, "market_id", "left_anti").cache()
-        if final or pending.isEmpty():
-            break
-        size *= 2
-    return found
+        if final:
+            return found
+        pending = staged(pending.join(settled, "market_id", "left_anti"), "pending-markets")
+        if pending.isEmpty():
+            return found
+        size *= 4
 
 
 def nearest_markets(spark: SparkSession, base: str, k: int = 3) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
-from harvestcast.plans.geo import fill_from_neighbours, pairs_within
+from harvestcast.functions.geo import EARTH_RADIUS_KM
+from harvestcast.plans.geo import fill_from_neighbours, nearest_k, pairs_within
 
 DEGREE_KM = 111.1949
 
@@ -38,3 +40,26 @@ def test_gap_takes_the_nearest_observed_price(spark):
     assert got[("Gap", week)] == (20.0, "Also", 111.19)  # as near as Near, first by name
     assert got[("Near", week)] == (10.0, "Near", 0.0)
     assert got[("Gap", later)] == (40.0, "Far", 555.97)  # prices lent to others are never lent on
+
+
+def test_nearest_markets_of_a_crowded_town(spark):
+    """100,000 markets within a few kilometres, 20,000 at one point and some far
+    out; markets of each kind are compared with all others."""
+    rng = np.random.default_rng(5)
+    lat = np.concatenate([rng.normal(-1.3, 0.01, 100_000), np.full(20_000, -1.31), rng.uniform(-4, 4, 200)])
+    lon = np.concatenate([rng.normal(36.8, 0.01, 100_000), np.full(20_000, 36.81), rng.uniform(34, 41, 200)])
+    names = rng.permutation(len(lat))
+    rows = spark.createDataFrame([(i, f"m{names[i]:06}", float(lat[i]), float(lon[i])) for i in range(len(lat))],
+                                 "market_id long, market string, latitude double, longitude double")
+    probes = [*range(0, 100_000, 5_000), *range(100_000, 120_000, 4_000), *range(120_000, 120_200, 20)]
+    near = nearest_k(rows, 3)
+    assert near.count() == 3 * len(lat)
+    got = {}
+    for r in near.filter(near.market_id.isin(probes)).orderBy("market_id", "rank").collect():
+        got.setdefault(r["market_id"], []).append(r["other_id"])
+    p, q = np.radians(lat), np.radians(lon)
+    for i in probes:
+        a = np.sin((p - p[i]) / 2) ** 2 + np.cos(p) * np.cos(p[i]) * np.sin((q - q[i]) / 2) ** 2
+        km = np.round(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(a)), 3)
+        km[i] = np.inf
+        assert got[i] == np.lexsort((names, km))[:3].tolist()
