@@ -20,8 +20,13 @@ from harvestcast.llm.samples import labelled_sample
 LEVEL = 19
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 16_384
+
+# What makes a letter sequence telling: its length, the toxic texts it stands in, how many
+# times its share of their words exceeds that in ordinary texts, and by how many standard errors.
 GRAM = 5
-LEAST_TEXTS = 4  # toxic texts that a telling sequence stands in
+LEAST_TEXTS = 4
+TIMES = 3
+ERRORS = 3
 _DIGITS = re.compile(rb"[0-9]")
 MARKS = b".,;:!?()[]{}\"'*$%&#|<>-_"
 # Words whose distance a worker remembers before it starts afresh.
@@ -97,7 +102,7 @@ def telling_sequences(toxic: list[Counter], ordinary: list[Counter]) -> set[byte
     for g in candidates:
         own, plain = total[g] / a, plain_total[g] / b
         error = ((squares[g] / a - own ** 2) / a + (plain_squares[g] / b - plain ** 2) / b + 1e-12) ** 0.5
-        if own > 3 * (plain + 0.003 / b) and own - plain > 3 * error:
+        if own > TIMES * (plain + 0.003 / b) and own - plain > ERRORS * error:
             telling.add(g)
     return telling
 
