@@ -22,8 +22,12 @@ from harvestcast.llm.common import read
 SPACE = r"[\t-\r \x85\xa0  -     　]+"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD_END = "</w>"
-# Words and pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Words and pieces whose ids a worker remembers before it starts afresh; long ones
+# seldom come again and are not remembered.
+REMEMBERED = 500_000
+LONGEST_REMEMBERED = 32
+# A queue entry is one number: the rank above the symbol's position.
+POSITION_BITS = 40
 
 
 def byte_letters() -> list[str]:
@@ -65,13 +69,13 @@ class WordBpe:
         """
         symbols, n = [*symbols], len(symbols)
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
-        queue = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
+        queue = [rank << POSITION_BITS | i for i, pair in enumerate(zip(symbols, symbols[1:]))
                  if (rank := self.ranks.get(pair)) is not None]
         heapq.heapify(queue)
         while queue:
-            _, i, pair = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), 1 << POSITION_BITS)
             j = after[i]
-            if j < 0 or (symbols[i], symbols[j]) != pair:
+            if j < 0 or self.ranks.get((symbols[i], symbols[j])) != rank:
                 continue
             symbols[i], symbols[j] = symbols[i] + symbols[j], ""
             after[i] = after[j]
@@ -80,24 +84,29 @@ class WordBpe:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b >= 0 and (rank := self.ranks.get((symbols[a], symbols[b]))) is not None:
-                    heapq.heappush(queue, (rank, a, (symbols[a], symbols[b])))
+                    heapq.heappush(queue, rank << POSITION_BITS | a)
         return [s for s in symbols if s]
 
+    @staticmethod
+    def remember(known: dict[str, list[int]], text: str, ids: list[int]) -> None:
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known[text] = ids
+
     def word(self, word: str) -> list[int]:
         if (found := self.words.get(word)) is None:
             symbols = [self.letters[b] for b in word.encode()]
             symbols[-1] += WORD_END
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            found = self.words[word] = [self.ids[s] for s in self.merge(symbols) if s in self.ids]
+            found = [self.ids[s] for s in self.merge(symbols) if s in self.ids]
+            self.remember(self.words, word, found)
         return found
 
     def chunk(self, chunk: str) -> list[int]:
         """Ids of a text without white space."""
         if (found := self.chunks.get(chunk)) is None:
-            if len(self.chunks) >= REMEMBERED:
-                self.chunks.clear()
-            found = self.chunks[chunk] = [i for w in self.pieces.findall(chunk) for i in self.word(w)]
+            found = [i for w in self.pieces.findall(chunk) for i in self.word(w)]
+            self.remember(self.chunks, chunk, found)
         return found
 
     def split(self, text: str) -> list[str]:

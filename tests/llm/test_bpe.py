@@ -62,3 +62,10 @@ def test_null_empty_and_repeated_rows(spark):
     assert rows == {(1, 0, ""), (2, 0, ""), (3, 2, "two</w> words</w>")}
     assert encoded_digests(docs, PATH).count() == 4
     assert encoded_digests(docs.limit(0), PATH).count() == 0
+
+
+def test_long_text_without_spaces_is_not_remembered(pair):
+    rng = random.Random(3)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(200_000))
+    agree(*pair, text)
+    assert text not in pair[0].chunks and text not in pair[0].words
