@@ -102,6 +102,15 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
     return paired.unionByName(variants.join(earliest, key).filter(other < F.col("first")).select("first")).distinct()
 
 
+def _left(lines: Column, gone: Column) -> Column:
+    """The text without the lines of the sorted numbers `gone`, taken stretch by stretch between them."""
+    stretches = F.zip_with(F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines))),
+                           lambda a, b: F.struct((a + 2).alias("start"), F.greatest(b - a - 1, F.lit(0)).alias("n")))
+    # as the element of an array the lines are split once, not once a stretch
+    return F.transform(F.array(lines), lambda own: F.array_join(F.flatten(F.transform(
+        stretches, lambda s: F.slice(own, s["start"], s["n"]))), "\n"))[0]
+
+
 def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """Remove each line that equals, or is one edit away from, a line that stands earlier in the corpus.
 
@@ -144,11 +153,10 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
             "near or first != last")
         gone = written(placed.select("doc_id", "at", "id_a", "id_b").join(repeated, ["id_a", "id_b"])
                        .filter(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
-                       .groupBy("doc_id").agg(F.collect_set("at").alias("gone")), "repeated-lines")
+                       .groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("gone")), "repeated-lines")
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
     kept = docs.join(never_broadcast(gone.withColumnRenamed("doc_id", "gone_id")), F.col("doc_id") == F.col("gone_id"), "left")
-    columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
+    columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(_left(lines, F.col("gone"))).alias("text")
                if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
     return kept.select(*columns, F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
                        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))

@@ -67,3 +67,14 @@ def test_band_agrees_with_edit_distance(spark):
     rows = spark.createDataFrame(pairs, "x string, y string").select(
         "x", "y", lines.within_one_edit(F.col("x"), F.col("y")).alias("near"))
     assert [(r.x, r.y) for r in rows.collect() if r.near != one_edit(r.x, r.y)] == []
+
+
+def test_one_text_of_very_many_repeated_lines(spark):
+    """Removal takes time in proportion to the lines; new lines between the repeated ones stay in order."""
+    own = [f"{chr(97 + i) * 30} stands here only once" for i in range(20)]
+    repeated = ["This line is found again and again", "Another sentence that keeps coming back"]
+    text = "\n".join(repeated[i % 2] if i % 20_000 else own[i // 20_000] for i in range(400_000))
+    docs = spark.createDataFrame([(1, text), (2, "short\n" + repeated[0])], "doc_id long, text string")
+    out = {r.doc_id: r for r in lines.without_repeated_lines(docs).collect()}
+    assert out[1].text == "\n".join([own[0], repeated[1], repeated[0], *own[1:]]) and out[1].n_removed == 399_978
+    assert out[2].text == "short"
