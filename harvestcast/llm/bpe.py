@@ -127,7 +127,7 @@ class WordBpe:
             chunks = self.split(part.lower())
             found = [*map(self.chunks.get, chunks)]
             if None in found:
-                found = [*map(self.chunk, chunks)]
+                found = [self.chunk(c) if known is None else known for c, known in zip(chunks, found)]
             ids.extend(chain.from_iterable(found))
         return ids
 
