@@ -1,120 +1,109 @@
 """Iterative imputation of the week x market price matrix.
 
 Start from each market's mean, then for up to ``rounds`` rounds regress every
-market's column on all other columns (ridge, with intercept) and replace its
-missing cells by the fitted values; observed cells never change.
-
-Spark does the heavy parts: the matrix is a wide DataFrame (one row per
-week), each round's cross-product matrix X'X is summed from per-partition
-partial products (``mapInPandas``, then an element-wise sum), and the update
-of the cells runs per partition with the small coefficient matrix shipped to
-every task.  Only the p x p cross products reach the driver, where p is the
-number of markets, and each round is checkpointed to the shared folder.
+market's prices on those of all other markets (ridge, with intercept) and
+replace its missing cells by the fitted values; observed cells never change.
+
+The matrix is stored as one row per market.  A ridge fit needs either the
+products of all pairs of markets or those of all pairs of weeks; weeks are
+bounded by the calendar and markets are not, so each round sums the week x week
+products over the markets.  Their eigenvectors, shipped to every task, give the
+fit of any market from its own row: leaving that market out of the sum changes it
+by one outer product (Sherman-Morrison).  No task holds more than the week x
+week products and a batch of markets.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.plans.grain import DEFAULT_GRAIN, calendar_series
-from harvestcast.session import checkpoint_root
+from harvestcast.session import staged
+
+MATRIX = "market_id long, observed array<boolean>, filled array<double>, change double"
 
 
-def _gram(wide: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
-    p = len(cols)
+def market_rows(cells: DataFrame, weeks: list[date]) -> DataFrame:
+    """One row per market with a price for each of ``weeks``; missing ones get the market's mean."""
+    place = {week: i for i, week in enumerate(weeks)}
 
+    def start(batches):
+        for pdf in batches:
+            rows = []
+            for market, own in zip(pdf["market_id"], pdf["cells"]):
+                x = np.full(len(weeks), np.nan)
+                for cell in own:
+                    if cell["price_mean"] is not None:
+                        x[place[cell["week"]]] = cell["price_mean"]
+                seen = ~np.isnan(x)
+                rows.append((market, seen, np.where(seen, x, x[seen].mean() if seen.any() else 0.0), None))
+            yield pd.DataFrame(rows, columns=["market_id", "observed", "filled", "change"])
+
+    return cells.groupBy("market_id").agg(F.collect_list(F.struct("week", "price_mean")).alias("cells")).mapInPandas(
+        start, MATRIX)
+
+
+def week_products(matrix: DataFrame, n_weeks: int) -> np.ndarray:
+    """Products of every two weeks' prices, each market less its mean, summed over the markets."""
     def partial(batches):
-        g = np.zeros((p, p))
-        s = np.zeros(p)
-        n = 0
+        total = np.zeros((n_weeks, n_weeks))
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            g += x.T @ x
-            s += x.sum(axis=0)
-            n += len(x)
-        yield pd.DataFrame({"g": [g.ravel().tolist()], "s": [s.tolist()], "n": [n]})
-
-    parts = wide.select(*cols).mapInPandas(partial, "g array<double>, s array<double>, n long")
-    flat = parts.select(F.posexplode("g").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
-    g = np.zeros(p * p)
-    for r in flat.collect():
-        g[r["i"]] = r["v"]
-    sums = parts.select(F.posexplode("s").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
-    s = np.zeros(p)
-    for r in sums.collect():
-        s[r["i"]] = r["v"]
-    n = parts.agg(F.sum("n")).first()[0] or 0
-    return g.reshape(p, p), s, int(n)
-
-
-def _coefficients(g: np.ndarray, s: np.ndarray, n: int, ridge: float):
-    mean = s / max(n, 1)
-    cov = g / max(n, 1) - np.outer(mean, mean)
-    p = len(s)
-    coef = np.zeros((p, p))
-    intercept = np.zeros(p)
-    for j in range(p):
-        others = [i for i in range(p) if i != j]
-        if not others:
-            intercept[j] = mean[j]
-            continue
-        a = cov[np.ix_(others, others)] + ridge * np.eye(len(others))
-        b = np.linalg.solve(a, cov[others, j])
-        coef[others, j] = b
-        intercept[j] = mean[j] - mean[others] @ b
-    return coef, intercept
-
-
-def impute_matrix(wide: DataFrame, cols: list[str], rounds: int = 10, ridge: float = 1e-3,
+            x = np.stack(pdf["filled"]) if len(pdf) else np.zeros((0, n_weeks))
+            x = x - x.mean(axis=1, keepdims=True)
+            total += x.T @ x
+        yield pd.DataFrame({"week": range(n_weeks), "products": [row.tobytes() for row in total]})
+
+    def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(row) for row in parts["products"])
+        return pd.DataFrame({"week": [key[0]], "products": [total.tobytes()]})
+
+    schema = "week int, products binary"
+    rows = matrix.select("filled").mapInPandas(partial, schema).groupBy("week").applyInPandas(add, schema).collect()
+    total = np.zeros((n_weeks, n_weeks))
+    for row in rows:
+        total[row["week"]] = np.frombuffer(row["products"])
+    return total
+
+
+def impute_matrix(matrix: DataFrame, n_weeks: int, rounds: int = 10, ridge: float = 1e-3,
                   tol: float = 1e-6) -> DataFrame:
-    """``wide`` has a key column ``week`` and one column per market."""
-    checkpoint_root(wide.sparkSession)
-    masks = {c: f"_obs_{c}" for c in cols}
-    means = wide.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
-    cur = wide.select("week", *[F.col(c).isNotNull().alias(masks[c]) for c in cols],
-                      *[F.coalesce(F.col(c), F.lit(means[c] or 0.0)).alias(c) for c in cols])
-    cur = cur.checkpoint(eager=True)
-    schema = cur.schema
+    """Refit the missing cells of ``market_rows`` until none changes by ``tol`` or more."""
+    matrix = staged(matrix, "price-matrix")
+    weight = ridge * n_weeks
     for _ in range(rounds):
-        g, s, n = _gram(cur, cols)
-        coef, intercept = _coefficients(g, s, n, ridge)
+        values, vectors = np.linalg.eigh(week_products(matrix, n_weeks))
+        scale = np.maximum(values, 0.0) + weight
 
-        def update(batches, coef=coef, intercept=intercept):
+        def update(batches, vectors=vectors, scale=scale):
             for pdf in batches:
-                x = pdf[cols].to_numpy(dtype=float)
-                fitted = x @ coef + intercept
-                obs = pdf[[masks[c] for c in cols]].to_numpy(dtype=bool)
-                out = pdf.copy()
-                out[cols] = np.where(obs, x, fitted)
-                yield out
-
-        nxt = cur.mapInPandas(update, schema).checkpoint(eager=True)
-        change = _max_change(cur, nxt, cols)
-        cur = nxt
-        if change < tol:
+                if pdf.empty:
+                    continue
+                x, seen = np.stack(pdf["filled"]), np.stack(pdf["observed"]).astype(bool)
+                along = (x - x.mean(axis=1, keepdims=True)) @ vectors
+                part = along / scale
+                # what the other markets leave unexplained of this one
+                rest = weight * (part @ vectors.T) / (1.0 - (along * part).sum(axis=1, keepdims=True))
+                new = np.where(seen, x, x - rest)
+                yield pdf.assign(filled=list(new), change=np.abs(new - x).max(axis=1))
+
+        matrix = staged(matrix.mapInPandas(update, MATRIX), "price-matrix")
+        if (matrix.agg(F.max("change")).first()[0] or 0.0) < tol:
             break
-    return cur
-
-
-def _max_change(a: DataFrame, b: DataFrame, cols: list[str]) -> float:
-    j = a.alias("a").join(b.alias("b"), "week")
-    v = j.agg(F.max(F.greatest(*[F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) for c in cols]))).first()[0]
-    return float(v or 0.0)
+    return matrix
 
 
 def fill_iterative(spark: SparkSession, base: str, grain: str = DEFAULT_GRAIN,
                    rounds: int = 10) -> DataFrame:
     """Long output: market_id, week, observed, filled."""
     cells = calendar_series(spark, base, grain).select("market_id", "week", "price_mean")
-    markets = [r[0] for r in cells.select("market_id").distinct().orderBy("market_id").collect()]
-    cols = [f"m{m}" for m in markets]
-    wide = (cells.withColumn("_c", F.concat(F.lit("m"), F.col("market_id").cast("string")))
-            .groupBy("week").pivot("_c", cols).agg(F.first("price_mean")))
-    filled = impute_matrix(wide, cols, rounds)
-    long = filled.select("week", F.explode(F.array(*[
-        F.struct(F.lit(m).cast("long").alias("market_id"), F.col(f"_obs_m{m}").alias("observed"),
-                 F.col(f"m{m}").alias("filled")) for m in markets])).alias("s"))
-    return long.select("s.market_id", "week", "s.observed", "s.filled")
+    weeks = sorted(r[0] for r in cells.select("week").distinct().collect())
+    if not weeks:
+        return spark.createDataFrame([], "market_id long, week date, observed boolean, filled double")
+    filled = impute_matrix(market_rows(cells, weeks), len(weeks), rounds)
+    cell = F.explode(F.arrays_zip(F.lit(weeks).alias("week"), "observed", "filled")).alias("cell")
+    return filled.select("market_id", cell).select("market_id", "cell.week", "cell.observed", "cell.filled")

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from statistics import mean, median, pstdev
 
+import numpy as np
 import pytest
 
 from harvestcast.plans import forecast, grain, iterative, models, panel, quality, reconcile, trend
@@ -167,3 +168,25 @@ def test_panel_of_all_series_contains_the_county_panel(spark, sf0001, county_pan
     assert got == {(r["county"], r["week"]): r["fill_source"] for r in county_panel}
     filled = [r for r in white if r["fill_source"] == "county_median"]
     assert all(r["price_mean"] is not None for r in filled) and median(r["price_mean"] for r in white) > 0
+
+
+def test_iterative_fill_of_more_markets_than_weeks_regresses_on_all_others(spark):
+    weeks = [dt.date(2024, 1, 1) + dt.timedelta(weeks=i) for i in range(12)]
+    rng = np.random.default_rng(3)
+    prices = 40 + rng.normal(size=(12, 3)) @ rng.normal(size=(3, 300)) + rng.normal(scale=0.1, size=(12, 300))
+    missing = rng.random(prices.shape) < 0.1
+    cells = spark.createDataFrame(
+        [(j, w, None if missing[i, j] else float(prices[i, j])) for i, w in enumerate(weeks) for j in range(300)],
+        "market_id long, week date, price_mean double")
+    matrix = iterative.market_rows(cells, weeks)
+    # what is summed and collected has the size of the calendar, not of the market list
+    assert iterative.week_products(matrix, 12).shape == (12, 12)
+    got = {r["market_id"]: r["filled"] for r in iterative.impute_matrix(matrix, 12, rounds=1).collect()}
+
+    start = np.where(missing, np.nanmean(np.where(missing, np.nan, prices), axis=0), prices)
+    away = start - start.mean(axis=0)
+    for j in range(0, 300, 20):
+        others = np.delete(away, j, axis=1)
+        slopes = np.linalg.solve(others.T @ others / 12 + 1e-3 * np.eye(299), others.T @ away[:, j] / 12)
+        fitted = start[:, j].mean() + others @ slopes
+        np.testing.assert_allclose(got[j], np.where(missing[:, j], fitted, prices[:, j]), rtol=1e-6)
