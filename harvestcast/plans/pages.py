@@ -1,7 +1,7 @@
 """Stored-page ingestion: the survey board's crawl, replayed as Spark jobs.
 
 Fetched responses sit in ``crawl_pages``.  Pages are parsed where they are
-stored (one Arrow-batched pass), then the crawler's paging rules run as
+stored (one pass), then the crawler's paging rules run as
 per-crawl aggregates over small per-page summaries: a page contributes its
 record count and the hashes of its records, never its body.
 """

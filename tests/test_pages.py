@@ -203,3 +203,11 @@ def test_scraped_job_can_run_twice(spark, tmp_out):
         assert [(r["market_id"], r["price_kg"], r["week"]) for r in rows] == [(5, 1050.5, dt.date(2024, 3, 4))]
     reasons = {r["reason"] for r in spark.read.parquet(f"{tmp_out}/out/scraped_quarantine").collect()}
     assert reasons == {"no_price", "unknown_county", "unknown_market"}
+
+
+def test_pages_are_not_parsed_in_batches_of_thousands(spark):
+    """Arrow batches hold up to 10,000 rows, whatever the size of a page."""
+    seen = spark.range(1).select(pages.page_parts_udf(F.lit(table_html(["A"], [["1"]]))).alias("p"))
+    assert [{"A": "1"}] == seen.first()["p"]["records"]
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
