@@ -35,18 +35,21 @@ def _design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, yearly: bool, orde
 def _solve(X, y, l1_mask, lam1, lam2_mask, lam2, iters: int = 3000):
     n = len(y)
     L = np.linalg.norm(X, 2) ** 2 / n + lam2 + 1e-12
-    beta = np.linalg.lstsq(X.T @ X / n + 1e-6 * np.eye(X.shape[1]), X.T @ y / n, rcond=None)[0]
+    gram, target = X.T @ X / n, X.T @ y / n
+    beta = np.linalg.lstsq(gram + 1e-6 * np.eye(X.shape[1]), target, rcond=None)[0]
     beta[l1_mask] = 0.0
     step = 1.0 / L
-    for _ in range(iters):
-        grad = X.T @ (X @ beta - y) / n + lam2 * lam2_mask * beta
-        nb = beta - step * grad
-        thr = step * lam1
-        nb[l1_mask] = np.sign(nb[l1_mask]) * np.maximum(np.abs(nb[l1_mask]) - thr, 0.0)
-        if np.max(np.abs(nb - beta)) < 1e-10:
-            beta = nb
-            break
+    # a gradient step is one product with a matrix of the coefficients' size, however many weeks there are
+    keep = np.eye(X.shape[1]) - step * (gram + lam2 * np.diag(lam2_mask))
+    add = step * target
+    thr = np.where(l1_mask, step * lam1, 0.0)
+    for i in range(iters):
+        nb = keep @ beta + add
+        nb -= np.minimum(np.maximum(nb, -thr), thr)
+        done = i % 10 == 9 and np.abs(nb - beta).max() < 1e-10
         beta = nb
+        if done:
+            break
     return beta
 
 

@@ -1,11 +1,12 @@
 """Held-out rows and interval widths of the trend backtest."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pandas as pd
 
-from harvestcast.operators.trend import fit_series
+from harvestcast.operators.trend import _design, _solve, fit_series
 from harvestcast.plans.trend import trend_forecast_backtest
 
 
@@ -42,3 +43,15 @@ def test_backtest_covers_each_held_out_week_once(spark, sf0001, tmp_out):
     found = {(r.grain, r.market_id, r.week): (r.horizon, r.actual) for r in got.itertuples()}
     assert found == expected and len(got) == len(found)
     assert ((got["yhat_lower"] <= got["yhat"]) & (got["yhat"] <= got["yhat_upper"])).all()
+
+
+def test_a_fit_step_costs_the_same_however_long_the_series():
+    n = 200_000
+    t = np.linspace(0, 1, n)
+    design, n_trend = _design(t * 700, t, np.linspace(0.05, 0.5, 10), yearly=False)
+    bends = np.arange(n_trend) >= 2
+    y = np.sin(9 * t) + np.random.default_rng(1).normal(scale=0.1, size=n)
+    began = time.process_time()
+    beta = _solve(design, y, bends, 1e-5, np.zeros(n_trend), 0.0)
+    assert time.process_time() - began < 10
+    assert np.mean((y - design @ beta) ** 2) < 0.1
