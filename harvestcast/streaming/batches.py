@@ -35,7 +35,7 @@ WEEKLY_STATS = ("commodity string, classification string, market_id long, week d
 
 
 def weekly_stats(obs: DataFrame) -> DataFrame:
-    one = obs.dropDuplicates(["row_key"])
+    one = obs.dropDuplicates([*KEYS, "row_key"])  # repeats share a group, so they already meet there
     return one.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n"), F.avg("price_kg").alias("price_mean"),
         F.median("price_kg").alias("price_median"), F.stddev_samp("price_kg").alias("price_std"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.plans.ingest import CLEAN_SURVEY_SQL, clean_columns, tag_survey_quotes
+from harvestcast.plans.ingest import CLEAN_SURVEY_SQL, clean_columns, validate_survey_rows
 from harvestcast.session import scratch_path
 from harvestcast.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from harvestcast.streaming.upsert import current_rows, refresh_groups
@@ -25,10 +25,14 @@ WEEKLY_QUOTES = ("county string, commodity string, week date, n long, price_mean
 
 
 def identified_quotes(quotes: DataFrame, county_points: DataFrame, market_sites: DataFrame) -> DataFrame:
-    """Clean quotes with a ``row_key``, the same for exact repeats of a raw row."""
+    """Clean quotes, repeats included, with a ``row_key`` that exact repeats of a raw row share.
+
+    The key is 16 bytes of a digest, since every quote carries it to the log and to its group.
+    """
     raw = [F.col(c).cast("string") for c in SCHEMAS["price_quotes"].fieldNames()]
-    tagged = tag_survey_quotes(quotes, county_points, market_sites)
-    return clean_columns(tagged.withColumn("row_key", F.sha2(F.to_json(F.struct(*raw)), 256)), ("row_key",))
+    key = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*raw)), 256)), 1, 16)
+    tagged = validate_survey_rows(quotes.withColumn("row_key", key), county_points, market_sites)
+    return clean_columns(tagged, ("row_key",))
 
 
 def weekly_quotes(log: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from harvestcast.sources.tables import SCHEMAS
 from harvestcast.streaming import batches
 from harvestcast.streaming import quotes as quote_stream
 from harvestcast.streaming import trades as trade_stream
-from harvestcast.streaming.quotes import run_quote_stream, weekly_quote_table
+from harvestcast.streaming.quotes import identified_quotes, run_quote_stream, weekly_quote_table
 from harvestcast.streaming.trades import run_trade_stream, weekly_trade_table, weekly_trade_groups
-from harvestcast.streaming.upsert import current_rows, upsert
+from harvestcast.streaming.upsert import current_rows, refresh_groups, touched_groups, upsert
 from oracle import assert_matches
 
 UTC = dt.timezone.utc
@@ -168,3 +168,40 @@ def test_upsert_replaces_only_the_keys_given(spark, tmp_out):
         upsert(spark, spark.createDataFrame(rows, schema), path, "week")
     assert table(current_rows(spark, path, ["k", "week"], schema)) == sorted(
         [("a", 1, 5), (None, 1, None), ("b", 2, 3), ("c", 2, 6)], key=str)
+
+
+WEEK = dt.date(2024, 1, 1)
+LOGGED = [  # commodity, class, market, week, price, retail, row key, merge
+    ("Beans", None, 1, WEEK, 10.0, None, b"a", None), ("Beans", None, 1, WEEK, 20.0, 5.0, b"b", 2),
+    ("Beans", None, 1, WEEK, 20.0, 5.0, b"b", 1), ("Beans", "Mixed", 1, WEEK, 30.0, None, b"c", 1)]
+
+
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning")
+
+
+def test_many_new_rows_reach_their_groups_in_one_shuffle(spark):
+    """Few or many, new rows bring in their groups' older rows, and no other group."""
+    logged = spark.createDataFrame(LOGGED, "commodity string, classification string, market_id long, week date, "
+                                           "price_kg double, retail_kg double, row_key binary, merge long")
+    few, many = [batches.weekly_stats(touched_groups(logged, F.col("merge") == 2, batches.KEYS, few=n)) for n in (9, 0)]
+    assert table(few) == table(many) == [("Beans", None, 1, WEEK, 2, 15.0, 15.0, pytest.approx(50 ** 0.5), 5.0)]
+    assert shuffles(many) == 1
+
+
+def test_row_keys_are_short_and_shared_by_repeats_only(spark, tmp_out):
+    write_inputs(spark, tmp_out)
+    rows = identified_quotes(*[spark.read.parquet(f"{tmp_out}/{t}.parquet")
+                               for t in ("price_quotes", "county_points", "market_sites")]).collect()
+    assert len(rows) == 6 and len({bytes(r.row_key) for r in rows}) == 5
+    assert {len(r.row_key) for r in rows} == {16}
+
+
+def test_an_empty_batch_changes_nothing(spark, tmp_out):
+    rows = spark.createDataFrame([("a", WEEK, 1)], "k string, week date, v int")
+    count = lambda logged: logged.groupBy("k", "week").agg(F.count("v").alias("n"))
+    for batch in (rows.limit(0), rows, rows.limit(0)):
+        refresh_groups(batch, f"{tmp_out}/log", f"{tmp_out}/table", ["k", "week"], count)
+    assert table(current_rows(spark, f"{tmp_out}/table", ["k", "week"], "k string, week date, n long")) == [("a", WEEK, 1)]
+    assert spark.read.parquet(f"{tmp_out}/table").count() == 1
