@@ -36,7 +36,7 @@ def identified_quotes(quotes: DataFrame, county_points: DataFrame, market_sites:
 
 
 def weekly_quotes(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(["row_key"]).groupBy(*KEYS).agg(
+    return log.dropDuplicates([*KEYS, "row_key"]).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n"), F.avg("price_kg").alias("price_mean"),
         F.max("fetched_at").alias("latest_fetch"))
 

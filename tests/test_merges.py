@@ -205,3 +205,13 @@ def test_an_empty_batch_changes_nothing(spark, tmp_out):
         refresh_groups(batch, f"{tmp_out}/log", f"{tmp_out}/table", ["k", "week"], count)
     assert table(current_rows(spark, f"{tmp_out}/table", ["k", "week"], "k string, week date, n long")) == [("a", WEEK, 1)]
     assert spark.read.parquet(f"{tmp_out}/table").count() == 1
+
+
+def test_streamed_quotes_reach_their_week_in_one_shuffle(spark):
+    logged = spark.createDataFrame(
+        [("Ruvani", "Beans", WEEK, 10.0, ts(2), b"a", 1), ("Ruvani", "Beans", WEEK, 10.0, ts(2), b"a", 2),
+         ("Ruvani", "Beans", WEEK, 20.0, ts(3), b"b", 1), ("Kalemba", "Beans", WEEK, 9.0, ts(3), b"c", 1)],
+        "county string, commodity string, week date, price_kg double, fetched_at timestamp, row_key binary, merge long")
+    weekly = quote_stream.weekly_quotes(touched_groups(logged, F.col("merge") == 2, quote_stream.KEYS, few=0))
+    assert [tuple(r)[:5] for r in weekly.collect()] == [("Ruvani", "Beans", WEEK, 2, 15.0)]
+    assert shuffles(weekly) == 1
