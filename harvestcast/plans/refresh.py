@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.functions.calendar import week_start
 from harvestcast.operators.grid import grid_observed_weeks
+from harvestcast.operators.joins import checked_broadcast
 from harvestcast.plans.ingest import survey_quote_ingest
 from harvestcast.plans.panel import PANEL_COLUMNS, fill_panel
 from harvestcast.session import checkpoint_root
@@ -31,12 +32,15 @@ def touched_stats(clean: DataFrame, cutoff) -> DataFrame:
     """Weekly means and stds of the series with quotes fetched from ``cutoff`` on: of all quotes, and of the older ones."""
     quotes = clean.filter(F.col("classification").isNotNull())
     new = F.col("fetched_at") >= F.lit(cutoff).cast("timestamp")
-    touched = quotes.filter(new).select(*GROUP).distinct()
     price, old = F.col("price_kg"), F.when(~new, F.col("price_kg"))
     checkpoint_root(clean.sparkSession)
-    return quotes.join(touched, GROUP, "left_semi").groupBy(*KEYS).agg(
+    # series are picked by their weekly values: dealing out the quotes by series would
+    # send all quotes of the most frequent one to one task
+    stats = quotes.groupBy(*KEYS).agg(
         F.avg(price).alias("price_mean"), F.stddev_samp(price).alias("price_std"),
-        F.avg(old).alias("old_mean"), F.stddev_samp(old).alias("old_std")).checkpoint()
+        F.avg(old).alias("old_mean"), F.stddev_samp(old).alias("old_std"), F.max(new).alias("_new")).checkpoint()
+    touched = checked_broadcast(stats.filter("_new").select(*GROUP).distinct())
+    return stats.drop("_new").join(touched, GROUP, "left_semi")
 
 
 def filled(stats: DataFrame) -> DataFrame:

@@ -71,3 +71,20 @@ def test_quantiles_of_a_large_group(spark):
     assert got.keys() == groups.keys()
     for k, own in groups.items():
         assert got[k] == pytest.approx(list(np.quantile(own, shares)), rel=1e-12)
+
+
+def test_quotes_are_read_once_to_pick_and_summarise_series(spark):
+    """Quotes are not matched with the touched series one by one; the weekly values are."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        seen.add(1)
+        return day
+
+    rows = [("Maize", "White", "A", "2024-01-01", float(k), f"2024-01-{k:02d}") for k in range(1, 9)]
+    rows += [("Maize", "Yellow", "A", "2024-01-01", 5.0, "2024-01-02"), ("Maize", None, "A", "2024-01-01", 5.0, "2024-01-09")]
+    clean = spark.createDataFrame(rows, "commodity string, classification string, county string, week string, price_kg double, day string")
+    clean = clean.withColumn("fetched_at", F.udf(counted).asNondeterministic()("day").cast("timestamp"))
+    stats = refresh.touched_stats(clean, "2024-01-08").collect()
+    assert [(r.classification, r.price_mean, r.old_mean) for r in stats] == [("White", 4.5, 4.0)]
+    assert seen.value <= len(rows)
